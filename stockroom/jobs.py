@@ -276,12 +276,12 @@ def late_sale_rows(spark: SparkSession, folder: str, max_days: int = 2) -> DataF
 
 
 def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag every sale and write quarantined and clean rows to separate folders."""
+    """Flag every sale and write quarantined and clean rows, with all their columns, apart."""
     flagged = U.sale_flags(_sales(spark, folder), _catalog(spark, folder))
     out = work_folder(spark, "sale_quarantine")
     flagged.write.mode("overwrite").partitionBy("ok").parquet(out)
     back = spark.read.parquet(out)
-    return back.select("sale_id", "product_id", "reasons", "ok")
+    return back.select("sale_id", "product_id", "reasons", F.col("ok").cast("boolean").alias("ok"))
 
 
 def approx_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +333,7 @@ def csv_export(spark: SparkSession, folder: str, run_date: str | None = None) ->
     m = _all_metrics(spark, folder)
     CSV.write_csv(m.category_sales.orderBy("category"), S.snapshot_path(root, "ventas_categoria", run_date))
     product_path = S.snapshot_path(root, "ventas_producto", run_date)
-    CSV.write_csv(m.product_sales.orderBy(*R.BEST_SELLER_ORDER), product_path, single_file=False)
+    CSV.write_csv(m.product_sales.orderBy(*R.best_seller_order()), product_path, single_file=False)
     types = {
         "product_id": "bigint",
         "total_quantity": "bigint",

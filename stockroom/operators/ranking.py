@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from stockroom.session import cut_lineage
 
-# Sort order of best sellers: units, then revenue, then id for full determinism.
-BEST_SELLER_ORDER = (F.desc("total_quantity"), F.desc("estimated_revenue"), F.asc("product_id"))
+def best_seller_order() -> list[Column]:
+    """Sort order of best sellers: units, then revenue, then id for full determinism."""
+    return [F.desc("total_quantity"), F.desc("estimated_revenue"), F.asc("product_id")]
+
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -45,7 +48,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_column: str = "rank")
 
 def best_sellers(products: DataFrame) -> DataFrame:
     """Product rows with their best-seller rank, in rank order."""
-    return rank_rows(products, BEST_SELLER_ORDER)
+    return rank_rows(products, best_seller_order())
 
 
 def top_products(products: DataFrame, k: int = 5) -> DataFrame:
@@ -53,6 +56,6 @@ def top_products(products: DataFrame, k: int = 5) -> DataFrame:
 
     Planned as a top-k (each task keeps its best ``k``), never a full sort.
     """
-    top = products.orderBy(*BEST_SELLER_ORDER).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*BEST_SELLER_ORDER)).cast("long"))
+    top = products.orderBy(*best_seller_order()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*best_seller_order())).cast("long"))
     return ranked.select("rank", "product_id", "title", "total_quantity", "estimated_revenue").orderBy("rank")

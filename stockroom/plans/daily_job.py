@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from stockroom.operators.metrics import run_summary
 from stockroom.operators.quality import QualityGateError, quality_gate, require_columns, run_gate
-from stockroom.operators.ranking import BEST_SELLER_ORDER, top_products
+from stockroom.operators.ranking import best_seller_order, top_products
 from stockroom.plans.enrich import sales_metrics
 from stockroom.plans.report import report_lines, write_report
 from stockroom.sources.csv import write_csv
@@ -111,7 +111,7 @@ def daily_sales_job(
 
     write_csv(metrics.category_sales.orderBy("category"), output_path(root, "ventas_categoria", run_date))
     write_csv(
-        metrics.product_sales.orderBy(*BEST_SELLER_ORDER),
+        metrics.product_sales.orderBy(*best_seller_order()),
         output_path(root, "ventas_producto", run_date),
         single_file=False,
     )
