@@ -105,15 +105,14 @@ def many_to_one_violations(catalog: DataFrame, inventory: DataFrame) -> DataFram
     )
 
 
-def key_violation_counts(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Counts behind every key rule, as one small table of four rows.
+def key_violation_counts(sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Counts behind every key rule, as one small table of up to four rows.
 
     ``bad_sales_key`` and ``bad_inventory_key`` count rows; the two repeated
-    rules count distinct keys.
+    rules count distinct keys.  Without sales the sales rule is left out.
     """
     ckey = catalog_key(catalog)
     parts = [
-        count_bad_keys(sales).select(F.lit("bad_sales_key").alias("rule"), F.col("n_bad").alias("n")),
         count_bad_keys(inventory).select(F.lit("bad_inventory_key").alias("rule"), F.col("n_bad").alias("n")),
         repeated_keys(catalog, ckey).agg(F.count("*").alias("n")).select(
             F.lit("repeated_catalog_key").alias("rule"), "n"
@@ -122,22 +121,25 @@ def key_violation_counts(sales: DataFrame, catalog: DataFrame, inventory: DataFr
             F.lit("repeated_inventory_key").alias("rule"), "n"
         ),
     ]
+    if sales is not None:
+        parts.append(count_bad_keys(sales).select(F.lit("bad_sales_key").alias("rule"), F.col("n_bad").alias("n")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def validate_lookup_inputs(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) -> None:
+def validate_lookup_inputs(sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame) -> None:
     """Fail on null or non-integer sales or inventory keys, or repeated lookup keys.
 
-    All four rules run in one action that returns four numbers.
+    All rules run in one action that returns four numbers.  Pass ``sales=None``
+    to check only the lookup tables, as for a stream of sales.
     """
     for name, frame in (("sales", sales), ("inventory", inventory)):
-        if "product_id" not in frame.columns:
+        if frame is not None and "product_id" not in frame.columns:
             raise KeyError(f"{name} needs a column 'product_id'")
     counts = {r["rule"]: r["n"] for r in key_violation_counts(sales, catalog, inventory).collect()}
-    if counts["bad_sales_key"]:
+    if counts.get("bad_sales_key"):
         raise BadKeyError("sales", counts["bad_sales_key"])
     if counts["bad_inventory_key"]:
         raise BadKeyError("inventory", counts["bad_inventory_key"])
