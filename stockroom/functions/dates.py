@@ -24,21 +24,21 @@ DEFAULT_DATE_PATTERN = (
 
 
 def _default_day(text: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DEFAULT_DATE_PATTERN, i)
-
+    # One pattern match, then one split into year, month, day and time fields.
     matched = text.rlike(DEFAULT_DATE_PATTERN)
-    has_time = part(4) != F.lit("")
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-    year = part(1).cast("int")
+    parts = F.split(text, "[-T :]", -1)
+
+    def part(i: int, type_name: str) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast(type_name), F.lit(0).cast(type_name))
+
+    year = part(1, "int")
+    second = part(6, "decimal(16,6)")
     stamp = F.try_make_timestamp_ntz(
         years=year,
-        months=part(2).cast("int"),
-        days=part(3).cast("int"),
-        hours=hour,
-        mins=minute,
+        months=part(2, "int"),
+        days=part(3, "int"),
+        hours=part(4, "int"),
+        mins=part(5, "int"),
         secs=second,
     )
     # Seconds of 60 roll over to the next minute in make_timestamp; reject them.

@@ -9,8 +9,6 @@ the large table never passes through a join to build them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from stockroom.operators import metrics as M
@@ -57,13 +55,19 @@ def price_source(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) ->
     return "catalog"
 
 
-@dataclass(frozen=True)
 class SalesMetrics:
-    """The result tables of a run."""
+    """The result tables of a run; merged sales are planned on first use."""
+
+    def __init__(self, merged, category_sales: DataFrame, product_sales: DataFrame):
+        self._merged = merged
+        self.category_sales = category_sales
+        self.product_sales = product_sales
 
-    merged: DataFrame
-    category_sales: DataFrame
-    product_sales: DataFrame
+    @property
+    def merged(self) -> DataFrame:
+        if callable(self._merged):
+            self._merged = self._merged()
+        return self._merged
 
     def best_sellers(self) -> DataFrame:
         return best_sellers(self.product_sales)
@@ -87,14 +91,14 @@ def sales_metrics(
     sales, the rollups come from per-product totals joined to the catalog
     only, which gives the same rows.
     """
-    enriched = enrich_sales(sales, catalog, inventory, check=check)
-    merged = M.merged_sales(enriched)
+    if check:
+        validate_lookup_inputs(sales, conform_catalog(catalog), inventory)
     if price_source(sales, catalog, inventory) != "sales":
-        return metrics_from_merged(merged, cost_ratio)
+        return metrics_from_merged(M.merged_sales(enrich_sales(sales, catalog, inventory, check=False)), cost_ratio)
     conformed = conform_catalog(catalog)
     totals = M.sales_by_product(M.priced_sales(cast_key(sales)))
     return SalesMetrics(
-        merged,
+        lambda: M.merged_sales(enrich_sales(sales, catalog, inventory, check=False)),
         M.category_sales_from_totals(totals, conformed),
         M.product_rollup_from_totals(totals, conformed, cost_ratio),
     )
