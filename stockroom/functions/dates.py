@@ -23,27 +23,40 @@ DEFAULT_DATE_PATTERN = (
 )
 
 
-def _default_day(text: Column) -> Column:
-    # One pattern match, then one split into year, month, day and time fields.
-    matched = text.rlike(DEFAULT_DATE_PATTERN)
-    parts = F.split(text, "[-T :]", -1)
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
 
-    def part(i: int, type_name: str) -> Column:
-        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast(type_name), F.lit(0).cast(type_name))
 
-    year = part(1, "int")
-    second = part(6, "decimal(16,6)")
-    stamp = F.try_make_timestamp_ntz(
-        years=year,
-        months=part(2, "int"),
-        days=part(3, "int"),
-        hours=part(4, "int"),
-        mins=part(5, "int"),
-        secs=second,
+def _default_day(text: Column) -> Column:
+    # One pattern match fixes the layout; the fields are then cut out with plain
+    # string functions (no further regex), and the calendar check is integer
+    # arithmetic.  The date is built only for values that pass.
+    matched = text.rlike(DEFAULT_DATE_PATTERN)
+    date_text = F.substring_index(F.substring_index(text, "T", 1), " ", 1)
+    year = F.substring_index(date_text, "-", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(date_text, "-", 2), "-", -1).try_cast("int")
+    day = F.substring_index(date_text, "-", -1).try_cast("int")
+    has_time = F.length(text) > F.length(date_text)
+    hour = F.substring_index(F.substring_index(F.substring_index(text, ":", 1), "T", -1), " ", -1)
+    minute = F.substring_index(F.substring_index(text, ":", 2), ":", -1)
+    second = F.substring_index(text, ":", -1)
+    time_ok = ~has_time | (
+        (hour.try_cast("int") < 24) & (minute.try_cast("int") < 60) & (second.try_cast("double") < 60)
+    )
+    valid = (
+        matched
+        & (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
+        & time_ok
     )
-    # Seconds of 60 roll over to the next minute in make_timestamp; reject them.
-    valid = matched & (year >= 1) & (second < 60)
-    return F.when(valid, stamp.cast("date"))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def sale_day(value: Column, data_type: DataType = StringType(), formats: Sequence[str] | None = None) -> Column:
