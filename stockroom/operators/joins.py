@@ -2,7 +2,7 @@
 
 Each is a left equi-join on ``product_id`` from the sales (the fact) to a
 dimension holding one row per key, so the output has exactly one row per sale
-row.  Clashing column names take suffixes, as in the original job: ``_x`` for
+row.  Clashing column names take suffixes: ``_x`` for
 the sales side and ``_y`` for the catalog, and ``_inv`` for the inventory.
 
 Scale: the join strategy is left to Catalyst and adaptive execution, which

@@ -1,4 +1,4 @@
-"""Metrics on the original job's published sample and on an edge-case fixture."""
+"""Metrics on a published sample run and on an edge-case fixture."""
 
 from __future__ import annotations
 
