@@ -162,3 +162,20 @@ def test_product_rollup_reads_only_needed_sales_columns(spark, sf001):
     plan = _plan(jobs.product_sales(spark, sf001))
     scans = [line for line in plan.splitlines() if "sale_records" in line and "ReadSchema" in line]
     assert scans and all("description" not in s and "channel" not in s for s in scans)
+
+
+def test_repeated_rows_and_reused_ids_on_built_rows(spark):
+    from stockroom.operators.audit import repeated_sale_rows, reused_sale_ids
+
+    rows = [
+        (1, 10, None, 1.0), (1, 10, None, 1.0), (1, 10, None, 1.0),
+        (2, 20, "a", float("nan")), (2, 20, "a", float("nan")),
+        (3, 30, "b", -0.0), (3, 30, "b", 0.0),
+        (4, 40, "c", 2.0), (4, 41, "c", 2.0), (4, 41, "c", 2.0),
+        (5, 50, None, None), (6, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "sale_id long, product_id long, sale_date string, price double")
+    copies = sorted((r["sale_id"], r["n_copies"]) for r in repeated_sale_rows(df).collect())
+    assert copies == [(1, 3), (2, 2), (3, 2), (4, 2)]
+    reused = sorted(tuple(r) for r in reused_sale_ids(df).collect())
+    assert reused == [(4, 3, 2)]
