@@ -259,6 +259,14 @@ def sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return RU.sales_by_day(_sales(spark, folder))
 
 
+def channel_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return RU.channel_sales(_sales(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str, window_days: int = 28) -> DataFrame:
+    return RU.stock_cover_days(_sales(spark, folder), _inventory(spark, folder), window_days)
+
+
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     return U.orphan_sales(_sales(spark, folder), _catalog(spark, folder))
 

@@ -114,3 +114,29 @@ SELECT product_id, CAST(COUNT(*) AS BIGINT) AS n_sales,
 FROM sale_records s WHERE NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.id = s.product_id)
 GROUP BY 1
 """
+
+CHANNEL_SALES_SQL = f"""
+SELECT channel, CAST(COUNT(*) AS BIGINT) AS n_sales,
+       CAST(SUM({filled_count_text('quantity')}) AS BIGINT) AS total_quantity,
+       CAST(SUM({money(filled_price_double('price'))} * {filled_count_text('quantity')}) AS DOUBLE) AS total_value
+FROM sale_records GROUP BY 1
+"""
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH d AS (
+  SELECT product_id, {sale_day('sale_date')} AS sale_day, {filled_count_text('quantity')} AS quantity FROM sale_records
+), e AS (SELECT max(sale_day) AS as_of FROM d),
+u AS (
+  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units_in_window FROM d, e
+  WHERE sale_day <= as_of AND sale_day > as_of - INTERVAL 28 DAY GROUP BY 1
+), s AS (
+  SELECT product_id, COALESCE(CASE WHEN isnan(current_stock) OR isinf(current_stock) THEN NULL
+                                   ELSE TRY_CAST(trunc(current_stock) AS BIGINT) END, 0) AS current_stock
+  FROM stock_levels
+)
+SELECT s.product_id, s.current_stock, COALESCE(u.units_in_window, 0) AS units_in_window,
+       COALESCE(u.units_in_window, 0) / 28.0 AS daily_units,
+       CASE WHEN COALESCE(u.units_in_window, 0) > 0 THEN s.current_stock / (COALESCE(u.units_in_window, 0) / 28.0) END
+         AS cover_days
+FROM s LEFT JOIN u ON s.product_id = u.product_id
+"""

@@ -102,3 +102,56 @@ def sales_by_day(
         F.sum(qty).alias("total_quantity"),
         F.sum(line_value(price, qty)).cast("double").alias("total_value"),
     )
+
+
+def channel_sales(sales: DataFrame, price_column: str = "price") -> DataFrame:
+    """Rows, units and value per sales channel; a missing channel is its own group."""
+    qty = filled_count(sales, "quantity")
+    price = filled_price(sales, price_column)
+    return sales.groupBy("channel").agg(
+        F.count("*").alias("n_sales"),
+        F.sum(qty).alias("total_quantity"),
+        F.sum(line_value(price, qty)).cast("double").alias("total_value"),
+    )
+
+
+def latest_sale_day(sales: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
+    """One row: the latest valid calendar day of sale."""
+    day = sale_day(F.col("sale_date"), sales.schema["sale_date"].dataType, date_formats)
+    return sales.agg(F.max(day).alias("as_of"))
+
+
+def stock_cover_days(
+    sales: DataFrame,
+    inventory: DataFrame,
+    window_days: int = 28,
+    as_of: str | None = None,
+    date_formats: Sequence[str] | None = None,
+) -> DataFrame:
+    """Days of stock left per stocked product at the recent selling pace.
+
+    Units sold on valid sale days in the ``window_days`` ending at ``as_of``
+    (by default the latest valid sale day) give a daily rate; the cover is
+    units on hand over that rate, null when the product sold no units.  Sales
+    are totalled per product before meeting the stock table.
+    """
+    day = sale_day(F.col("sale_date"), sales.schema["sale_date"].dataType, date_formats)
+    dated = sales.select("product_id", day.alias("sale_day"), filled_count(sales, "quantity").alias("quantity"))
+    if as_of is None:
+        # One small action: the latest valid day, a single value.
+        latest = latest_sale_day(sales, date_formats).first()["as_of"]
+        as_of = latest.isoformat() if latest is not None else "0001-01-01"
+    end_day = F.to_date(F.lit(as_of))
+    windowed = dated.where((F.col("sale_day") <= end_day) & (F.col("sale_day") > F.date_sub(end_day, window_days)))
+    units = windowed.groupBy("product_id").agg(F.sum("quantity").alias("units_in_window"))
+    stock = inventory.select("product_id", filled_count(inventory, "current_stock").alias("current_stock"))
+    joined = stock.join(units, "product_id", "left")
+    units_col = F.coalesce(F.col("units_in_window"), F.lit(0).cast("long"))
+    daily = units_col / F.lit(float(window_days))
+    return joined.select(
+        "product_id",
+        "current_stock",
+        units_col.alias("units_in_window"),
+        daily.alias("daily_units"),
+        F.when(daily > 0, F.col("current_stock") / daily).alias("cover_days"),
+    )

@@ -148,7 +148,8 @@ def _plan(df) -> str:
 
 
 def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
-    for job in (jobs.product_sales, jobs.category_sales, jobs.quality_gate, jobs.merged_sales, jobs.sales_by_day):
+    for job in (jobs.product_sales, jobs.category_sales, jobs.quality_gate, jobs.merged_sales, jobs.sales_by_day,
+                jobs.stock_cover_days, jobs.repeated_sale_rows, jobs.reused_sale_ids, jobs.sale_quarantine):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 

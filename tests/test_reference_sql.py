@@ -33,6 +33,8 @@ CASES = {
     "revenue_reconciliation": (jobs.revenue_reconciliation, MS.REVENUE_RECONCILIATION_SQL),
     "sales_by_day": (jobs.sales_by_day, MS.SALES_BY_DAY_SQL),
     "orphan_sales": (jobs.orphan_sales, MS.ORPHAN_SALES_SQL),
+    "channel_sales": (jobs.channel_sales, MS.CHANNEL_SALES_SQL),
+    "stock_cover_days": (jobs.stock_cover_days, MS.STOCK_COVER_DAYS_SQL),
     "distinct_categories": (jobs.distinct_categories, QS.DISTINCT_CATEGORIES_SQL),
     "unknown_categories": (jobs.unknown_categories, QS.UNKNOWN_CATEGORIES_SQL),
     "check_categories": (jobs.check_categories, QS.CHECK_CATEGORIES_SQL),
