@@ -5,11 +5,12 @@ dimension holding one row per key, so the output has exactly one row per sale
 row.  Clashing column names take suffixes: ``_x`` for
 the sales side and ``_y`` for the catalog, and ``_inv`` for the inventory.
 
-Scale: the join strategy is left to Catalyst and adaptive execution, which
-broadcasts the dimension only when its measured size is under the session's
-threshold and otherwise shuffles both sides.  Sales are skewed toward a few
-popular products (one product may carry a third of all rows).  Such hot keys
-are found from a sample and salted: their sale rows are spread over several
+Scale: a dimension is broadcast only after an aggregate has measured its
+size (the bytes of every value), when that size is under a limit; the fact
+side is then joined where it lies, without a shuffle.  Larger dimensions are
+joined by shuffle.  Sales are skewed toward a few popular products (one
+product may carry a third of all rows), so for a shuffle join the hot keys are
+found from a sample and salted: their sale rows are spread over several
 buckets and only their dimension rows are copied once per bucket, so no task
 receives a whole hot key.
 """
@@ -21,8 +22,60 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DateType,
+    DecimalType,
+    FloatType,
+    IntegerType,
+    MapType,
+    ShortType,
+    StringType,
+    StructType,
+)
 
 SALT = "_lookup_salt"
+# Largest measured size of a dimension that is broadcast to every task.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+
+def _value_bytes(column: Column, data_type) -> Column:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(data_type, (StructType, ArrayType, MapType)):
+        return F.coalesce(F.octet_length(F.to_json(column)), F.lit(0))
+    if isinstance(data_type, (BooleanType, ByteType)):
+        return F.lit(1)
+    if isinstance(data_type, ShortType):
+        return F.lit(2)
+    if isinstance(data_type, (IntegerType, FloatType, DateType)):
+        return F.lit(4)
+    if isinstance(data_type, DecimalType):
+        return F.lit(16)
+    return F.lit(8)
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """The bytes of one row's values plus a small per-row overhead."""
+    total = F.lit(16)
+    for field in df.schema.fields:
+        total = total + _value_bytes(F.col(f"`{field.name}`"), field.dataType)
+    return total.cast("long")
+
+
+def measured_bytes(df: DataFrame) -> DataFrame:
+    """One row with the total bytes of a table's values."""
+    return df.agg(F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes"))
+
+
+def broadcast_if_small(dim: DataFrame, size_bytes: int | None, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame | None:
+    """The dimension marked for broadcast when its measured size is under the limit, else None."""
+    if size_bytes is not None and size_bytes <= limit:
+        return F.broadcast(dim)
+    return None
 
 
 def _shuffle_partitions(df: DataFrame) -> int:

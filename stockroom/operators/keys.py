@@ -129,16 +129,22 @@ def key_violation_counts(sales: DataFrame | None, catalog: DataFrame, inventory:
     return out
 
 
-def validate_lookup_inputs(sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame) -> None:
+def validate_lookup_inputs(
+    sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame, extra: DataFrame | None = None
+) -> dict:
     """Fail on null or non-integer sales or inventory keys, or repeated lookup keys.
 
     All rules run in one action that returns four numbers.  Pass ``sales=None``
-    to check only the lookup tables, as for a stream of sales.
+    to check only the lookup tables, as for a stream of sales.  ``extra`` adds
+    more ``(rule, n)`` rows to the same action; all numbers are returned.
     """
     for name, frame in (("sales", sales), ("inventory", inventory)):
         if frame is not None and "product_id" not in frame.columns:
             raise KeyError(f"{name} needs a column 'product_id'")
-    counts = {r["rule"]: r["n"] for r in key_violation_counts(sales, catalog, inventory).collect()}
+    table = key_violation_counts(sales, catalog, inventory)
+    if extra is not None:
+        table = table.unionByName(extra)
+    counts = {r["rule"]: r["n"] for r in table.collect()}
     if counts.get("bad_sales_key"):
         raise BadKeyError("sales", counts["bad_sales_key"])
     if counts["bad_inventory_key"]:
@@ -147,6 +153,7 @@ def validate_lookup_inputs(sales: DataFrame | None, catalog: DataFrame, inventor
         raise RepeatedKeyError("catalog", counts["repeated_catalog_key"])
     if counts["repeated_inventory_key"]:
         raise RepeatedKeyError("inventory", counts["repeated_inventory_key"])
+    return counts
 
 
 def catalog_stock_mismatch(catalog: DataFrame, inventory: DataFrame) -> DataFrame:

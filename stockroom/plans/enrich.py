@@ -13,32 +13,58 @@ from pyspark.sql import DataFrame
 
 from stockroom.operators import metrics as M
 from stockroom.operators.conform import conform_catalog
-from stockroom.operators.joins import find_hot_keys, join_inventory, join_products
+from stockroom.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    find_hot_keys,
+    join_inventory,
+    join_products,
+    measured_bytes,
+)
 from stockroom.operators.keys import cast_key, validate_lookup_inputs
 from stockroom.operators.ranking import best_sellers
 
 
+def _sizes(catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return measured_bytes(catalog).select(F.lit("catalog_bytes").alias("rule"), F.col("bytes").alias("n")).unionByName(
+        measured_bytes(inventory).select(F.lit("inventory_bytes").alias("rule"), F.col("bytes").alias("n"))
+    )
+
+
 def enrich_sales(
     sales: DataFrame,
     catalog: DataFrame,
     inventory: DataFrame,
     check: bool = True,
     salt_hot_keys: bool = True,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """One row per sale with catalog then stock columns; fails on bad or repeated keys.
 
-    The checks run as one action before the joins.  With ``check=False`` only
-    the joins are planned.
+    The key checks and the measurement of both lookup tables run as one action
+    before the joins (with ``check=False`` only the measurement runs).  A
+    lookup table under ``broadcast_limit`` bytes is broadcast; otherwise it is
+    joined by shuffle, with hot keys salted.
     """
     if "product_id" not in sales.columns:
         raise KeyError("sales need a column 'product_id'")
     conformed = conform_catalog(catalog)
-    if check:
-        validate_lookup_inputs(sales, conformed, inventory)
     sales_k, inventory_k = cast_key(sales), cast_key(inventory)
-    hot = find_hot_keys(sales_k) if salt_hot_keys else None
-    with_products = join_products(sales_k, conformed, hot)
-    return join_inventory(with_products, inventory_k, hot)
+    if check:
+        numbers = validate_lookup_inputs(sales, conformed, inventory, extra=_sizes(conformed, inventory_k))
+    else:
+        numbers = {r["rule"]: r["n"] for r in _sizes(conformed, inventory_k).collect()}
+    small_catalog = broadcast_if_small(conformed, numbers["catalog_bytes"], broadcast_limit)
+    small_inventory = broadcast_if_small(inventory_k, numbers["inventory_bytes"], broadcast_limit)
+    hot = None
+    if salt_hot_keys and (small_catalog is None or small_inventory is None):
+        hot = find_hot_keys(sales_k)
+    with_products = join_products(sales_k, conformed if small_catalog is None else small_catalog,
+                                  None if small_catalog is not None else hot)
+    return join_inventory(with_products, inventory_k if small_inventory is None else small_inventory,
+                          None if small_inventory is not None else hot)
 
 
 def price_source(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) -> str:

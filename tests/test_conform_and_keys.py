@@ -78,3 +78,14 @@ def test_salted_join_equals_plain_join(spark):
     salted = lookup_join(fact, dim, hot_keys=hot).collect()
     plain = lookup_join(fact, dim).collect()
     assert sorted(salted) == sorted(plain) and len(salted) == 4000
+
+
+def test_shuffle_path_equals_broadcast_path(spark, sf0001):
+    from stockroom.sources.tables import read_inputs
+
+    i = read_inputs(spark, sf0001)
+    broadcast = enrich_sales(i.sales, i.catalog, i.inventory)
+    shuffled = enrich_sales(i.sales, i.catalog, i.inventory, broadcast_limit=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "_lookup_salt" in plan
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
