@@ -293,7 +293,9 @@ def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_products_per_category(merged_sales(spark, folder))
+    i = read_inputs(spark, folder)
+    K.validate_lookup_inputs(i.sales, C.conform_catalog(i.catalog), i.inventory)
+    return A.approx_products_per_category_of_sales(K.cast_key(i.sales), C.conform_catalog(i.catalog))
 
 
 def approx_best_sellers(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:

@@ -26,6 +26,22 @@ def approx_products_per_category(merged: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
+def approx_products_per_category_of_sales(sales: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """The same estimate from raw sales and the conformed catalog.
+
+    Each sale needs only its product's category, so the sales meet one narrow
+    lookup (key and category) and every task keeps one fixed-size sketch per
+    category; no other column of sales or catalog is read.
+    """
+    lookup = catalog.select("product_id", "category")
+    return (
+        sales.select("product_id")
+        .join(lookup, "product_id", "left")
+        .groupBy("category")
+        .agg(F.approx_count_distinct("product_id", rsd).alias("n_products"))
+    )
+
+
 _SUMMARY = StructType(
     [StructField("product_id", LongType()), StructField("pos", LongType()), StructField("neg", LongType())]
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.operators import metrics as M
 from stockroom.operators.ranking import best_sellers, top_products
@@ -140,3 +141,30 @@ def test_empty_sales_give_empty_typed_tables(spark, edge):
     m = sales_metrics(sales.limit(0), catalog, inventory)
     assert m.product_sales.count() == 0 and m.category_sales.count() == 0
     assert M.run_summary(m.merged).first().asDict() == {"n_rows": 0, "n_categories": 0}
+
+
+def test_approx_products_per_category_is_close(spark, sf001):
+    from stockroom import jobs
+
+    exact = {
+        r["category"]: r["n"]
+        for r in jobs.merged_sales(spark, sf001).groupBy(F.col("category_y").alias("category"))
+        .agg(F.countDistinct("product_id").alias("n")).collect()
+    }
+    approx = {r["category"]: r["n_products"] for r in jobs.approx_products_per_category(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    for cat, n in exact.items():
+        assert abs(approx[cat] - n) <= max(5, 0.05 * n)
+
+
+def test_approx_best_sellers_bounds(spark, sf001):
+    from stockroom import jobs
+
+    eps, k = 0.001, 5
+    products = {r["product_id"]: r["total_quantity"] for r in jobs.product_sales(spark, sf001).collect()}
+    n_total = sum(products.values())
+    est = {r["product_id"]: r["est_quantity"] for r in jobs.approx_best_sellers(spark, sf001, k, eps).collect()}
+    kth = sorted(products.values(), reverse=True)[k - 1]
+    assert all(abs(est[p] - products[p]) <= eps * n_total for p in est)
+    assert all(p in est for p, q in products.items() if q > kth + 2 * eps * n_total)
+    assert all(products[p] >= kth - 2 * eps * n_total for p in est)
