@@ -298,6 +298,12 @@ def approx_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_products_per_category_of_sales(K.cast_key(i.sales), C.conform_catalog(i.catalog))
 
 
+def daily_category_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily per-category product sketches with their estimates."""
+    i = read_inputs(spark, folder)
+    return A.daily_category_sketches(K.cast_key(i.sales), C.conform_catalog(i.catalog))
+
+
 def approx_best_sellers(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:
     return A.approx_best_sellers(_sales(spark, folder), k, eps)
 

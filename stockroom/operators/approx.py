@@ -99,3 +99,34 @@ def approx_best_sellers(sales: DataFrame, k: int = 5, eps: float = 0.001) -> Dat
         .agg((F.sum("pos") - F.sum("neg")).alias("est_quantity"))
     )
     return merged.orderBy(F.desc("est_quantity"), F.asc("product_id")).limit(k)
+
+
+def daily_category_sketches(sales: DataFrame, catalog: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per valid sale day and catalog category: a HyperLogLog sketch of the products sold.
+
+    Sketches are small binary values that merge: keeping one row per day and
+    category lets any date range be estimated by merging its days' sketches,
+    without reading the sales again.  Invalid dates form the null day.
+    """
+    from stockroom.functions.dates import sale_day
+
+    day = sale_day(F.col("sale_date"), sales.schema["sale_date"].dataType)
+    lookup = catalog.select("product_id", "category")
+    return (
+        sales.select("product_id", day.alias("sale_day"))
+        .join(lookup, "product_id", "left")
+        .groupBy("sale_day", "category")
+        .agg(F.hll_sketch_agg("product_id", lg_config_k).alias("sketch"))
+        .withColumn("n_products", F.hll_sketch_estimate("sketch"))
+        .select("sale_day", "category", "n_products", "sketch")
+    )
+
+
+def products_over_days(sketches: DataFrame, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Estimated distinct products per category over a range of days, from daily sketches."""
+    rows = sketches
+    if first_day is not None:
+        rows = rows.where(F.col("sale_day") >= F.to_date(F.lit(first_day)))
+    if last_day is not None:
+        rows = rows.where(F.col("sale_day") <= F.to_date(F.lit(last_day)))
+    return rows.groupBy("category").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_products"))

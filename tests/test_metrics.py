@@ -168,3 +168,21 @@ def test_approx_best_sellers_bounds(spark, sf001):
     assert all(abs(est[p] - products[p]) <= eps * n_total for p in est)
     assert all(p in est for p, q in products.items() if q > kth + 2 * eps * n_total)
     assert all(products[p] >= kth - 2 * eps * n_total for p in est)
+
+
+def test_daily_sketches_merge_to_category_counts(spark, sf001):
+    from stockroom import jobs
+    from stockroom.operators.approx import products_over_days
+
+    sketches = jobs.daily_category_products(spark, sf001)
+    merged = {r["category"]: r["n_products"] for r in products_over_days(sketches).collect()}
+    exact = {
+        r["category"]: r["n"]
+        for r in jobs.merged_sales(spark, sf001).groupBy(F.col("category_y").alias("category"))
+        .agg(F.countDistinct("product_id").alias("n")).collect()
+    }
+    assert merged.keys() == exact.keys()
+    for cat, n in exact.items():
+        assert abs(merged[cat] - n) <= max(5, 0.05 * n)
+    one_day = sketches.where("sale_day = date'2025-06-02'").collect()
+    assert one_day and all(r["n_products"] >= 1 for r in one_day)
