@@ -21,7 +21,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from stockroom.operators.metrics import run_summary
@@ -59,11 +60,19 @@ GATE_SCHEMA = StructType(
 
 @dataclass
 class DailyRun:
-    """Outcome of a daily run: the gate rows and whether the date was published."""
+    """Outcome of a daily run: the gate rows, whether the date was published, and what arrived."""
 
     run_date: str
     gate_rows: list
     published: bool
+    profile: list | None = None
+
+    def ingest_profile(self, spark: SparkSession) -> DataFrame:
+        """Rows and columns of each raw input, counted while its snapshot was written."""
+        schema = StructType(
+            [StructField("source", StringType()), StructField("n_rows", LongType()), StructField("n_columns", IntegerType())]
+        )
+        return spark.createDataFrame(self.profile or [], schema)
 
     def gate(self, spark: SparkSession) -> DataFrame:
         rows = [(r["check_order"], r["check_name"], r["n_violations"], r["passed"]) for r in self.gate_rows]
@@ -74,11 +83,19 @@ def output_path(root: str, name: str, run_date: str) -> str:
     return snapshot_path(root, name, run_date)
 
 
-def snapshot_inputs(inputs: ShopInputs, root: str, run_date: str) -> ShopInputs:
-    """Write the raw inputs for the date and return them as read back."""
+def snapshot_inputs(inputs: ShopInputs, root: str, run_date: str, profile: list | None = None) -> ShopInputs:
+    """Write the raw inputs for the date and return them as read back.
+
+    When ``profile`` is a list, it receives ``(source, n_rows, n_columns)`` per
+    input, counted by an observation on the write itself (no extra scan).
+    """
     spark = inputs.sales.sparkSession
     for table, attr in RAW_TABLES:
-        write_snapshot(getattr(inputs, attr), root, table, run_date)
+        df = getattr(inputs, attr)
+        seen = Observation(f"ingest_{table}")
+        write_snapshot(df.observe(seen, F.count(F.lit(1)).alias("n_rows")), root, table, run_date)
+        if profile is not None:
+            profile.append((table, int(seen.get["n_rows"]), len(df.columns)))
     return ShopInputs(
         catalog=read_snapshot(spark, root, "products", run_date),
         sales=read_snapshot(spark, root, "sales", run_date),
@@ -99,10 +116,16 @@ def daily_sales_job(
     require_columns(inputs.sales, inputs.catalog, inputs.inventory)
     notify("ingested")
 
-    raw = snapshot_inputs(inputs, root, run_date)
+    profile: list = []
+    raw = snapshot_inputs(inputs, root, run_date, profile)
     notify("snapshots_written")
+    log.info("daily run %s received %s", run_date, profile)
 
-    gate_rows = run_gate(quality_gate(raw.catalog, raw.inventory, raw.sales))
+    try:
+        gate_rows = run_gate(quality_gate(raw.catalog, raw.inventory, raw.sales))
+    except QualityGateError as failure:
+        failure.profile = profile
+        raise
     notify("gate_passed")
 
     metrics = sales_metrics(raw.sales, raw.catalog, raw.inventory, check=False)
@@ -123,7 +146,7 @@ def daily_sales_job(
     write_report(lines, output_path(root, "report", run_date))
     notify("report_written")
     log.info("daily run %s published", run_date)
-    return DailyRun(run_date, gate_rows, True)
+    return DailyRun(run_date, gate_rows, True, profile)
 
 
 def run_daily(inputs: ShopInputs, root: str, run_date: str, **kwargs) -> DailyRun:
@@ -132,7 +155,7 @@ def run_daily(inputs: ShopInputs, root: str, run_date: str, **kwargs) -> DailyRu
         return daily_sales_job(inputs, root, run_date, **kwargs)
     except QualityGateError as failure:
         log.warning("daily run %s not published: %s", run_date, failure)
-        return DailyRun(run_date, failure.gate_rows, False)
+        return DailyRun(run_date, failure.gate_rows, False, getattr(failure, "profile", None))
 
 
 def run_outputs(spark: SparkSession, root: str, run_date: str) -> DataFrame:

@@ -180,3 +180,10 @@ def test_repeated_rows_and_reused_ids_on_built_rows(spark):
     assert copies == [(1, 3), (2, 2), (3, 2), (4, 2)]
     reused = sorted(tuple(r) for r in reused_sale_ids(df).collect())
     assert reused == [(4, 3, 2)]
+
+
+def test_daily_job_profiles_inputs_while_writing(spark, scratch):
+    run = D.run_daily(clean_inputs(spark), scratch, "2025-01-08")
+    assert sorted(tuple(r) for r in run.ingest_profile(spark).collect()) == [
+        ("inventory", 3, 3), ("products", 3, 4), ("sales", 3, 6)
+    ]
