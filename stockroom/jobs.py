@@ -359,7 +359,7 @@ def csv_export(spark: SparkSession, folder: str, run_date: str | None = None) ->
         "estimated_profit": "double",
         "profit_margin": "double",
     }
-    return CSV.read_csv(spark, product_path, types).select(*M.PRODUCT_COLUMNS)
+    return CSV.read_csv(spark, product_path, types, multi_line=True).select(*M.PRODUCT_COLUMNS)
 
 
 def sales_report(spark: SparkSession, folder: str, run_date: str | None = None, k: int = 5) -> DataFrame:

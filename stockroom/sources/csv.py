@@ -24,7 +24,6 @@ _READ_OPTIONS = {
     "inferSchema": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Keep empty and quoted-empty fields as text, so the null-token rule decides.
@@ -53,14 +52,18 @@ def _convert(column: str, type_name: str):
     return text.cast(type_name)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
     """A headered CSV file as text, null tokens made null, known columns converted by name.
 
     Numbers are parsed by the shared numeric-text rule, so ``NaN`` and junk
-    become null rather than failing the read.
+    become null rather than failing the read.  ``multi_line`` allows quoted
+    line breaks inside fields; it makes each file a single task, so leave it
+    off for large exports whose fields hold no line breaks.
     """
     types = SALES_TYPES if types is None else types
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     cleaned = raw.select([null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     return cleaned.select([_convert(c, types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in cleaned.columns])
 

@@ -47,12 +47,12 @@ def test_snapshot_rerun_replaces_only_that_date(spark, scratch):
 
 
 def test_csv_round_trip_keeps_text(spark, scratch):
-    rows = [(1, "trailing ", 1.5), (2, 'a, "quoted" word', None), (3, "", 2.0), (4, None, 3.0)]
+    rows = [(1, "trailing ", 1.5), (2, 'a, "quoted" word', None), (3, "", 2.0), (4, None, 3.0), (5, "two\nlines", 4.0)]
     df = spark.createDataFrame(rows, "id long, title string, v double")
     path = os.path.join(scratch, "out")
     CSV.write_csv(df, path)
-    back = CSV.read_csv(spark, path, {"id": "bigint", "v": "double"}).orderBy("id").collect()
-    assert [(r["id"], r["title"], r["v"]) for r in back] == [(1, "trailing ", 1.5), (2, 'a, "quoted" word', None), (3, None, 2.0), (4, None, 3.0)]
+    back = CSV.read_csv(spark, path, {"id": "bigint", "v": "double"}, multi_line=True).orderBy("id").collect()
+    assert [(r["id"], r["title"], r["v"]) for r in back] == [(1, "trailing ", 1.5), (2, 'a, "quoted" word', None), (3, None, 2.0), (4, None, 3.0), (5, "two\nlines", 4.0)]
 
 
 def test_csv_null_tokens(spark, scratch):
