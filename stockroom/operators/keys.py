@@ -105,46 +105,69 @@ def many_to_one_violations(catalog: DataFrame, inventory: DataFrame) -> DataFram
     )
 
 
-def key_violation_counts(sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Counts behind every key rule, as one small table of up to four rows.
+def dimension_stats(df: DataFrame, key: str, measure: bool = False) -> DataFrame:
+    """One row for a lookup table: ``bad`` keys, ``repeated`` keys and measured ``bytes``.
+
+    The table is grouped once by its raw key (partial aggregation first);
+    ``bad`` counts rows whose key is null or not an integer, ``repeated``
+    counts keys occurring more than once, and ``bytes`` sums the bytes of all
+    values when ``measure`` is set (else 0).
+    """
+    from stockroom.operators.joins import row_bytes
+
+    size = F.sum(row_bytes(df)) if measure else F.lit(0).cast("long")
+    per_key = df.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("_n"), size.alias("_b"))
+    bad = key_as_long(F.col("_k"), df.schema[key].dataType).isNull()
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).cast("long").alias("bad"),
+        F.count_if(F.col("_n") > 1).cast("long").alias("repeated"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("bytes"),
+    )
+
+
+def _rules(stats: DataFrame, names: dict) -> DataFrame:
+    pairs = [F.struct(F.lit(rule).alias("rule"), F.col(col).alias("n")) for rule, col in names.items()]
+    return stats.select(F.inline(F.array(*pairs)))
+
+
+def key_violation_counts(
+    sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame, measure: bool = False
+) -> DataFrame:
+    """Counts behind every key rule, as one small table of ``(rule, n)`` rows.
 
     ``bad_sales_key`` and ``bad_inventory_key`` count rows; the two repeated
-    rules count distinct keys.  Without sales the sales rule is left out.
+    rules count distinct keys.  Each lookup table is grouped once; with
+    ``measure`` the same pass gives ``catalog_bytes`` and ``inventory_bytes``.
+    Without sales the sales rule is left out.
     """
-    ckey = catalog_key(catalog)
-    parts = [
-        count_bad_keys(inventory).select(F.lit("bad_inventory_key").alias("rule"), F.col("n_bad").alias("n")),
-        repeated_keys(catalog, ckey).agg(F.count("*").alias("n")).select(
-            F.lit("repeated_catalog_key").alias("rule"), "n"
-        ),
-        repeated_keys(inventory, "product_id").agg(F.count("*").alias("n")).select(
-            F.lit("repeated_inventory_key").alias("rule"), "n"
-        ),
-    ]
+    cat = _rules(
+        dimension_stats(catalog, catalog_key(catalog), measure),
+        {"repeated_catalog_key": "repeated", "catalog_bytes": "bytes"},
+    )
+    inv = _rules(
+        dimension_stats(inventory, "product_id", measure),
+        {"bad_inventory_key": "bad", "repeated_inventory_key": "repeated", "inventory_bytes": "bytes"},
+    )
+    out = cat.unionByName(inv)
     if sales is not None:
-        parts.append(count_bad_keys(sales).select(F.lit("bad_sales_key").alias("rule"), F.col("n_bad").alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(count_bad_keys(sales).select(F.lit("bad_sales_key").alias("rule"), F.col("n_bad").alias("n")))
     return out
 
 
 def validate_lookup_inputs(
-    sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame, extra: DataFrame | None = None
+    sales: DataFrame | None, catalog: DataFrame, inventory: DataFrame, measure: bool = False
 ) -> dict:
     """Fail on null or non-integer sales or inventory keys, or repeated lookup keys.
 
-    All rules run in one action that returns four numbers.  Pass ``sales=None``
-    to check only the lookup tables, as for a stream of sales.  ``extra`` adds
-    more ``(rule, n)`` rows to the same action; all numbers are returned.
+    All rules run in one action that returns a few numbers.  Pass
+    ``sales=None`` to check only the lookup tables, as for a stream of sales.
+    With ``measure`` the same action measures the lookup tables' bytes.
+    Returns every number by rule name.
     """
     for name, frame in (("sales", sales), ("inventory", inventory)):
         if frame is not None and "product_id" not in frame.columns:
             raise KeyError(f"{name} needs a column 'product_id'")
-    table = key_violation_counts(sales, catalog, inventory)
-    if extra is not None:
-        table = table.unionByName(extra)
-    counts = {r["rule"]: r["n"] for r in table.collect()}
+    counts = {r["rule"]: r["n"] for r in key_violation_counts(sales, catalog, inventory, measure).collect()}
     if counts.get("bad_sales_key"):
         raise BadKeyError("sales", counts["bad_sales_key"])
     if counts["bad_inventory_key"]:

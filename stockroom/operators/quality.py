@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from stockroom.functions.dates import sale_day
 from stockroom.functions.numeric import numeric_text
 from stockroom.functions.text import is_null_token
-from stockroom.operators.keys import bad_key_rows, catalog_key, repeated_keys
+from stockroom.operators.keys import bad_key_rows, catalog_key, dimension_stats
 
 
 class QualityCheckError(AssertionError):
@@ -223,7 +223,6 @@ def quality_gate(
     inv_counts = inventory.agg(
         F.count_if(F.array_contains(reasons, "fractional")).alias("fractional_stock"),
         F.count_if(F.array_contains(reasons, "negative")).alias("negative_stock"),
-        F.count_if(bad_key_rows(inventory)).alias("bad_inventory_key"),
     )
 
     date_bad = invalid_date(sales, date_column, date_formats) if date_column in sales.columns else F.lit(False)
@@ -243,15 +242,19 @@ def quality_gate(
         F.coalesce(F.sum("bad_key"), F.lit(0)).alias("bad_sales_key"),
     )
 
-    rep_cat = repeated_keys(catalog, catalog_key(catalog)).agg(F.count("*").alias("repeated_catalog_key"))
-    rep_inv = repeated_keys(inventory, "product_id").agg(F.count("*").alias("repeated_inventory_key"))
+    cat_keys = dimension_stats(catalog, catalog_key(catalog)).select(
+        F.col("repeated").alias("repeated_catalog_key")
+    )
+    inv_keys = dimension_stats(inventory, "product_id").select(
+        F.col("bad").alias("bad_inventory_key"), F.col("repeated").alias("repeated_inventory_key")
+    )
 
     parts = [
         _rows(cat_counts, ["negative_price"]),
-        _rows(inv_counts, ["fractional_stock", "negative_stock", "bad_inventory_key"]),
+        _rows(inv_counts, ["fractional_stock", "negative_stock"]),
         _rows(sale_counts, ["unknown_category", "invalid_sale_date", "bad_sales_key"]),
-        _rows(rep_cat, ["repeated_catalog_key"]),
-        _rows(rep_inv, ["repeated_inventory_key"]),
+        _rows(cat_keys, ["repeated_catalog_key"]),
+        _rows(inv_keys, ["bad_inventory_key", "repeated_inventory_key"]),
     ]
     counts = parts[0]
     for p in parts[1:]:

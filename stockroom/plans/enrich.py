@@ -19,20 +19,11 @@ from stockroom.operators.joins import (
     find_hot_keys,
     join_inventory,
     join_products,
-    measured_bytes,
 )
-from stockroom.operators.keys import cast_key, validate_lookup_inputs
+from stockroom.operators.keys import cast_key, key_violation_counts, validate_lookup_inputs
 from stockroom.operators.ranking import best_sellers
 
 
-def _sizes(catalog: DataFrame, inventory: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    return measured_bytes(catalog).select(F.lit("catalog_bytes").alias("rule"), F.col("bytes").alias("n")).unionByName(
-        measured_bytes(inventory).select(F.lit("inventory_bytes").alias("rule"), F.col("bytes").alias("n"))
-    )
-
-
 def enrich_sales(
     sales: DataFrame,
     catalog: DataFrame,
@@ -53,9 +44,10 @@ def enrich_sales(
     conformed = conform_catalog(catalog)
     sales_k, inventory_k = cast_key(sales), cast_key(inventory)
     if check:
-        numbers = validate_lookup_inputs(sales, conformed, inventory, extra=_sizes(conformed, inventory_k))
+        numbers = validate_lookup_inputs(sales, conformed, inventory, measure=True)
     else:
-        numbers = {r["rule"]: r["n"] for r in _sizes(conformed, inventory_k).collect()}
+        stats = key_violation_counts(None, conformed, inventory, measure=True)
+        numbers = {r["rule"]: r["n"] for r in stats.collect()}
     small_catalog = broadcast_if_small(conformed, numbers["catalog_bytes"], broadcast_limit)
     small_inventory = broadcast_if_small(inventory_k, numbers["inventory_bytes"], broadcast_limit)
     hot = None
