@@ -312,7 +312,11 @@ def approx_best_sellers(spark: SparkSession, folder: str, k: int = 5, eps: float
 
 
 def json_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_catalog_feed(_feed(spark, folder))
+    """Parse successful responses into product rows; failed responses are written apart."""
+    feed = _feed(spark, folder)
+    out = work_folder(spark, "catalog_ingest")
+    S.write_parquet(failed_fetches(feed).select("fetch_id", "status"), f"{out}/failed")
+    return parse_catalog_feed(feed, f"{out}/landed")
 
 
 def feed_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
