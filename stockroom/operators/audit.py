@@ -125,10 +125,19 @@ def sale_flags(
             F.col("category").alias("_unknown_category"), F.lit(True).alias("_unknown")
         )
         if unknown.count() <= max_broadcast_rows:
-            unknown = F.broadcast(unknown)
-        flagged = flagged.join(unknown, flagged["category"] == unknown["_unknown_category"], "left").drop(
-            "_unknown_category"
-        )
+            flagged = flagged.join(
+                F.broadcast(unknown), flagged["category"] == unknown["_unknown_category"], "left"
+            ).drop("_unknown_category")
+        else:
+            # A shuffle join would send every row without a category (most of
+            # them) to one task; those rows can never match, so only rows with
+            # a category meet the join.
+            with_category = flagged.where(F.col("category").isNotNull())
+            joined = with_category.join(
+                unknown, with_category["category"] == unknown["_unknown_category"], "left"
+            ).drop("_unknown_category")
+            without = flagged.where(F.col("category").isNull()).withColumn("_unknown", F.lit(None).cast("boolean"))
+            flagged = joined.unionByName(without)
         bad_cat = F.coalesce(F.col("_unknown"), F.lit(False))
     else:
         bad_cat = F.lit(False)

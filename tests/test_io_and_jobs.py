@@ -187,3 +187,16 @@ def test_daily_job_profiles_inputs_while_writing(spark, scratch):
     assert sorted(tuple(r) for r in run.ingest_profile(spark).collect()) == [
         ("inventory", 3, 3), ("products", 3, 4), ("sales", 3, 6)
     ]
+
+
+def test_quarantine_flags_match_on_both_join_paths(spark, sf0001):
+    from stockroom.operators.audit import sale_flags
+    from stockroom.sources.tables import read_inputs
+
+    i = read_inputs(spark, sf0001)
+    small = sale_flags(i.sales, i.catalog)
+    large = sale_flags(i.sales, i.catalog, max_broadcast_rows=0)
+    assert small.count() == i.sales.count()
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    reasons = {tuple(r["reasons"]) for r in small.select("reasons").collect()}
+    assert ("invalid_sale_date",) in reasons and ("unknown_category",) in reasons
