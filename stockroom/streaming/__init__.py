@@ -2,6 +2,7 @@
 
 from stockroom.streaming.sales_stream import (
     merged_stream,
+    read_category_totals,
     read_latest,
     read_sales_stream,
     run_to_end,
@@ -13,6 +14,7 @@ from stockroom.streaming.sales_stream import (
 
 __all__ = [
     "merged_stream",
+    "read_category_totals",
     "read_latest",
     "read_sales_stream",
     "run_to_end",

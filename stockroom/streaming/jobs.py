@@ -23,7 +23,7 @@ def category_totals(spark: SparkSession, landing, schema, catalog: DataFrame, wo
     target, checkpoint = _paths(work)
     stream = S.read_sales_stream(spark, landing, schema)
     S.run_to_end(S.start_category_totals(stream, catalog, SALES_COLUMNS, target, checkpoint))
-    return S.read_latest(spark, target, ["category"])
+    return S.read_category_totals(spark, target)
 
 
 def product_rollup(spark: SparkSession, landing, schema, catalog: DataFrame, work: str) -> DataFrame:
