@@ -12,10 +12,11 @@ stock tables are fixed lookups joined to each batch (stream-static joins).
   (update mode) and write each batch's changed rows to
   ``<target>/batch_id=<n>``, replacing that folder, so a batch replayed after
   a failure overwrites its own output.  :func:`read_latest` takes the newest
-  row per key.  The running aggregates are keyed by product (or a single
-  key), never by a catalog column, so the streaming plans hold no join to
-  the catalog and a hot product meets only partial aggregation; catalog
-  columns are joined per batch to the changed products only.
+  row per key.  The running totals are keyed by product, so their streaming
+  plans hold no join to the catalog and a hot product meets only partial
+  aggregation; catalog columns are joined per batch to the changed products
+  only.  The quality counts join the catalog's distinct categories, broadcast
+  after counting them.
 
 Progress is saved in each query's checkpoint folder: a restarted query
 resumes after the last committed batch, neither losing nor double-counting
@@ -197,15 +198,32 @@ def start_product_rollup(
 
 
 def start_quality_counts(
-    stream: DataFrame, catalog: DataFrame, columns: Sequence[str], target: str, checkpoint: str
+    stream: DataFrame,
+    catalog: DataFrame,
+    columns: Sequence[str],
+    target: str,
+    checkpoint: str,
+    max_broadcast_categories: int = 100_000,
 ) -> StreamingQuery:
-    """Running counts of invalid sale dates and of rows with an unknown category."""
-    sales = stream.select(*columns)
+    """Running counts of invalid sale dates and of rows with an unknown category.
+
+    The catalog's distinct categories are counted before the stream starts and
+    broadcast when there are at most ``max_broadcast_categories``; otherwise
+    only rows that carry a category meet the join, so rows without one (most
+    of them) never gather in one task.
+    """
+    sales = stream.select(*columns).withColumn("_bad_date", invalid_date(stream))
     known = distinct_categories(catalog).select(F.col("category").alias("_known"))
-    flagged = sales.join(known, sales["category"] == known["_known"], "left")
+    if known.count() <= max_broadcast_categories:
+        flagged = sales.join(F.broadcast(known), sales["category"] == known["_known"], "left")
+    else:
+        with_category = sales.where(F.col("category").isNotNull())
+        flagged = with_category.join(known, with_category["category"] == known["_known"], "left").unionByName(
+            sales.where(F.col("category").isNull()).withColumn("_known", F.lit(None).cast("string"))
+        )
     unknown = F.col("category").isNotNull() & F.col("_known").isNull()
     counts = flagged.groupBy(F.lit(1).alias("_all")).agg(
-        F.count_if(invalid_date(sales)).alias("invalid_sale_date"),
+        F.count_if(F.col("_bad_date")).alias("invalid_sale_date"),
         F.count_if(unknown).alias("unknown_category"),
     )
 

@@ -113,3 +113,21 @@ def test_merged_columns_match_batch_order(spark, shop):
     batch = sales_metrics(_all_sales(spark), catalog, inventory).merged
     assert batch.columns[-2:] == ["price", "is_critical_stock"] and "quantity" in batch.columns
     assert M.resolve_price_column(batch.columns) == "price"
+
+
+def test_quality_counts_without_broadcast(spark, shop):
+    from stockroom.streaming import sales_stream as S
+
+    catalog, _ = shop
+    work = tempfile.mkdtemp(prefix="stockroom-stream-")
+    landing = f"{work}/landing"
+    for i in (0, 1):
+        _land(spark, landing, i)
+    schema = _schema(spark).add("batch", IntegerType())
+    query = S.start_quality_counts(
+        S.read_sales_stream(spark, landing, schema), catalog, SJ.SALES_COLUMNS, f"{work}/t", f"{work}/c",
+        max_broadcast_categories=0,
+    )
+    S.run_to_end(query)
+    got = {r["check_name"]: r["n_violations"] for r in S.read_latest(spark, f"{work}/t", ["check_name"]).collect()}
+    assert got == {"invalid_sale_date": 1, "unknown_category": 1}
