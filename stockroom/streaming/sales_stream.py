@@ -37,7 +37,7 @@ from pyspark.sql.utils import AnalysisException
 from stockroom.functions.numeric import line_value, money
 from stockroom.operators import metrics as M
 from stockroom.operators.conform import conform_catalog
-from stockroom.operators.joins import lookup_join
+from stockroom.operators.joins import BROADCAST_LIMIT_BYTES, lookup_join
 from stockroom.operators.keys import cast_key, validate_lookup_inputs
 from stockroom.operators.quality import distinct_categories, invalid_date
 
@@ -52,11 +52,20 @@ def read_sales_stream(
     return reader.parquet(landing)
 
 
-def merged_stream(stream: DataFrame, catalog: DataFrame, inventory: DataFrame, columns: Sequence[str]) -> DataFrame:
+def merged_stream(
+    stream: DataFrame,
+    catalog: DataFrame,
+    inventory: DataFrame,
+    columns: Sequence[str],
+    broadcast_catalog: bool = False,
+    broadcast_inventory: bool = False,
+) -> DataFrame:
     """Merged sales of a stream: catalog and stock columns, filled counts, price and flag."""
     sales = cast_key(stream.select(*columns))
-    enriched = lookup_join(sales, conform_catalog(catalog), "product_id", ("_x", "_y"))
-    enriched = lookup_join(enriched, cast_key(inventory), "product_id", ("", "_inv"))
+    conformed = conform_catalog(catalog)
+    inventory_k = cast_key(inventory)
+    enriched = lookup_join(sales, F.broadcast(conformed) if broadcast_catalog else conformed, "product_id", ("_x", "_y"))
+    enriched = lookup_join(enriched, F.broadcast(inventory_k) if broadcast_inventory else inventory_k, "product_id", ("", "_inv"))
     return M.merged_sales(enriched)
 
 
@@ -97,9 +106,21 @@ def start_enriched_append(
     target: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Append merged rows of every arriving sale to a Parquet table, exactly once."""
-    validate_lookup_inputs(None, catalog, inventory)
-    merged = merged_stream(stream, catalog, inventory, columns)
+    """Append merged rows of every arriving sale to a Parquet table, exactly once.
+
+    One action before the start checks the lookup keys and measures both
+    lookup tables; each is broadcast to the micro-batches when under the
+    broadcast limit, so arriving rows are joined where they land.
+    """
+    numbers = validate_lookup_inputs(None, conform_catalog(catalog), inventory, measure=True)
+    merged = merged_stream(
+        stream,
+        catalog,
+        inventory,
+        columns,
+        broadcast_catalog=numbers["catalog_bytes"] <= BROADCAST_LIMIT_BYTES,
+        broadcast_inventory=numbers["inventory_bytes"] <= BROADCAST_LIMIT_BYTES,
+    )
     return (
         merged.writeStream.queryName("enriched_append")
         .format("parquet")
