@@ -29,6 +29,7 @@ def _job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the command, and return the exit status."""
     parser = argparse.ArgumentParser(prog="stockroom")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily", help="snapshot, gate and publish one run date")

@@ -66,22 +66,27 @@ def _all_metrics(spark: SparkSession, folder: str, check: bool = True):
 
 
 def rename_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog with its key ``id`` renamed ``product_id`` in place."""
     return C.rename_key(_catalog(spark, folder))
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The renamed catalog with any missing standard column added as a typed all-null column."""
     return C.conform_columns(C.rename_key(_catalog(spark, folder)))
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog price text beside the number it denotes, or null when it is not numeric."""
     return C.price_coercion(_catalog(spark, folder))
 
 
 def conform_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog in standard shape: key ``product_id``, standard columns present, price numeric."""
     return C.conform_catalog(_catalog(spark, folder))
 
 
 def strict_key_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and inventory keys as 64-bit integers; fails the run on a null or non-integer key."""
     sales = K.strict_key_cast(_sales(spark, folder), "sales")
     inventory = K.strict_key_cast(_inventory(spark, folder), "inventory")
     return sales.select(F.lit("sales").alias("source"), "product_id").unionByName(
@@ -90,10 +95,12 @@ def strict_key_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def many_to_one_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys repeated in the catalog or the inventory, which would multiply sales in the lookups."""
     return K.many_to_one_violations(_catalog(spark, folder), _inventory(spark, folder))
 
 
 def catalog_stock_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids found in only one of catalog and inventory."""
     return K.catalog_stock_mismatch(_catalog(spark, folder), _inventory(spark, folder))
 
 
@@ -101,16 +108,19 @@ def catalog_stock_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with its catalog columns (``_x``/``_y`` on clashes), without key checks."""
     sales = _sales(spark, folder)
     return J.join_products(sales, C.conform_catalog(_catalog(spark, folder)), J.find_hot_keys(sales))
 
 
 def join_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with catalog then stock columns, without key checks."""
     i = read_inputs(spark, folder)
     return _enrich(i.sales, i.catalog, i.inventory, check=False)
 
 
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with catalog then stock columns, after checking keys and lookup uniqueness."""
     i = read_inputs(spark, folder)
     return _enrich(i.sales, i.catalog, i.inventory, check=True)
 
@@ -124,35 +134,43 @@ def category_lookup_of(sales_without_category: DataFrame, catalog: DataFrame) ->
 
 
 def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's distinct non-null categories."""
     return Q.distinct_categories(_catalog(spark, folder))
 
 
 def unknown_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales categories the catalog does not have, compared exactly."""
     return Q.unknown_categories(_sales(spark, folder), _catalog(spark, folder))
 
 
 def check_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose price is negative or not a number."""
     return Q.check_prices(_catalog(spark, folder))
 
 
 def check_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock rows whose units on hand are fractional or negative, one row per reason."""
     return Q.check_stock(_inventory(spark, folder))
 
 
 def check_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown sales categories with the number of sale rows using each."""
     return Q.check_categories(_sales(spark, folder), _catalog(spark, folder))
 
 
 def check_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows whose sale date is missing or not a valid calendar date."""
     return Q.check_dates(_sales(spark, folder))
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each column the daily job requires is present."""
     i = read_inputs(spark, folder)
     return Q.check_columns(spark, i.sales, i.catalog, i.inventory)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine data-quality counts that decide whether a run may publish, in check order."""
     i = read_inputs(spark, folder)
     return Q.quality_gate(i.catalog, i.inventory, i.sales).orderBy("check_order")
 
@@ -161,10 +179,12 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_price(spark: SparkSession, folder: str) -> DataFrame:
+    """The price column chosen for enriched sales, and each sale's raw value of it."""
     return M.resolve_price(enrich_sales(spark, folder))
 
 
 def fill_price(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved sale price as a number, null and junk becoming 0.0."""
     resolved = resolve_price(spark, folder)
     return resolved.select(
         "sale_id", "product_id", fill_number(F.col("price"), resolved.schema["price"].dataType).alias("price")
@@ -172,6 +192,7 @@ def fill_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale quantity text as whole units, null and junk becoming 0."""
     sales = _sales(spark, folder)
     return sales.select(
         "sale_id",
@@ -182,54 +203,66 @@ def fill_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def critical_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock rows with filled counts and whether units on hand are below the minimum."""
     return M.critical_stock(_inventory(spark, folder))
 
 
 def merged_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched sales with filled counts, one numeric price and the per-sale critical-stock flag."""
     return _all_metrics(spark, folder).merged
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of price times quantity per catalog category, null included."""
     return _all_metrics(spark, folder).category_sales
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product sold: units, mean price, estimated revenue, cost, profit, margin and band."""
     return _all_metrics(spark, folder).product_sales
 
 
 def profit_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: units, mean price and the estimated revenue, cost and profit."""
     return product_sales(spark, folder).select(
         "product_id", "total_quantity", "avg_price", "estimated_revenue", "estimated_cost", "estimated_profit"
     )
 
 
 def profit_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: estimated revenue, profit and margin."""
     return product_sales(spark, folder).select("product_id", "estimated_revenue", "estimated_profit", "profit_margin")
 
 
 def sales_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: total units and its sales band."""
     return product_sales(spark, folder).select("product_id", "total_quantity", "sales_category")
 
 
 def sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The product rollup with best-seller ranks; merged sales and category totals come with it."""
     return R.best_sellers(product_sales(spark, folder))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged sale rows and category groups, for the run report."""
     i = read_inputs(spark, folder)
     totals = M.sales_by_product(M.priced_sales(K.cast_key(i.sales)))
     return M.summary_from_totals(totals, C.conform_catalog(i.catalog))
 
 
 def best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The product rollup ranked by units, revenue and id, in rank order."""
     return R.best_sellers(product_sales(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` best sellers with units and revenue, for the report."""
     return R.top_products(product_sales(spark, folder), k)
 
 
 def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and top-level columns delivered by each input."""
     i = read_inputs(spark, folder)
     return U.ingest_profile(i.catalog, i.sales, i.inventory)
 
@@ -238,48 +271,59 @@ def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def critical_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog category: sale rows, and rows of products below their minimum stock."""
     i = read_inputs(spark, folder)
     return RU.critical_sales_by_category(K.cast_key(i.sales), C.conform_catalog(i.catalog), i.inventory)
 
 
 def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and units per sales band."""
     return RU.band_distribution(product_sales(spark, folder))
 
 
 def category_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated revenue, profit and margin per catalog category."""
     return RU.category_profit(product_sales(spark, folder))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: summed line values against summed mean-price revenue."""
     m = _all_metrics(spark, folder)
     return RU.revenue_reconciliation(m.category_sales, m.product_sales)
 
 
 def sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, units and value per calendar day of sale; invalid dates form one group."""
     return RU.sales_by_day(_sales(spark, folder))
 
 
 def channel_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, units and value per sales channel."""
     return RU.channel_sales(_sales(spark, folder))
 
 
 def stock_cover_days(spark: SparkSession, folder: str, window_days: int = 28) -> DataFrame:
+    """Days of stock left per stocked product at the recent selling pace."""
     return RU.stock_cover_days(_sales(spark, folder), _inventory(spark, folder), window_days)
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sold but missing from the catalog, with their sales volume."""
     return U.orphan_sales(_sales(spark, folder), _catalog(spark, folder))
 
 
 def repeated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows delivered more than once with identical content."""
     return U.repeated_sale_rows(_sales(spark, folder))
 
 
 def reused_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale ids that label rows with different content."""
     return U.reused_sale_ids(_sales(spark, folder))
 
 
 def late_sale_rows(spark: SparkSession, folder: str, max_days: int = 2) -> DataFrame:
+    """Sale rows that arrived more than ``max_days`` after the day they record."""
     return U.late_sale_rows(_sales(spark, folder), max_days)
 
 
@@ -293,6 +337,7 @@ def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products sold per catalog category (HyperLogLog)."""
     i = read_inputs(spark, folder)
     K.validate_lookup_inputs(i.sales, C.conform_catalog(i.catalog), i.inventory)
     return A.approx_products_per_category_of_sales(K.cast_key(i.sales), C.conform_catalog(i.catalog))
@@ -305,6 +350,7 @@ def daily_category_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:
+    """Estimated top ``k`` products by units, from per-task bounded summaries."""
     return A.approx_best_sellers(_sales(spark, folder), k, eps)
 
 

@@ -20,12 +20,14 @@ class ProductKeyError(Exception):
 
 
 class BadKeyError(ProductKeyError):
+    """Some rows carry a null or non-integer product key."""
     def __init__(self, source: str, n_bad: int, key: str = "product_id"):
         self.source, self.n_bad, self.key = source, n_bad, key
         super().__init__(f"{source}: {n_bad} rows with a null or non-integer {key}")
 
 
 class RepeatedKeyError(ProductKeyError):
+    """A lookup table repeats a key, so a join would multiply sale rows."""
     def __init__(self, source: str, n_keys: int, key: str = "product_id"):
         self.source, self.n_keys, self.key = source, n_keys, key
         super().__init__(f"{source}: {n_keys} values of {key} occur more than once; the lookup join needs unique keys")

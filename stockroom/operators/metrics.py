@@ -135,6 +135,7 @@ def margin(profit: Column, revenue: Column) -> Column:
 
 
 def add_margin(df: DataFrame) -> DataFrame:
+    """Add ``profit_margin`` from estimated profit and revenue."""
     return df.withColumn("profit_margin", margin(F.col("estimated_profit"), F.col("estimated_revenue")))
 
 
@@ -148,6 +149,7 @@ def sales_band(total: Column, edges: Sequence[int] = BAND_EDGES, labels: Sequenc
 
 
 def add_band(df: DataFrame) -> DataFrame:
+    """Add ``sales_category``, the sales band of ``total_quantity``."""
     return df.withColumn("sales_category", sales_band(F.col("total_quantity")))
 
 

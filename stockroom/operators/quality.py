@@ -143,6 +143,7 @@ def check_stock(inventory: DataFrame, column: str = "current_stock") -> DataFram
 
 
 def invalid_date(sales: DataFrame, column: str = "sale_date", formats: Sequence[str] | None = None) -> Column:
+    """A predicate true on sale rows whose date is missing or invalid."""
     return sale_day(F.col(column), sales.schema[column].dataType, formats).isNull()
 
 

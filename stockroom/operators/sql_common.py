@@ -26,6 +26,7 @@ def count(x: str) -> str:
 
 
 def filled_count_text(x: str) -> str:
+    """Text to whole units, null and junk becoming 0."""
     return f"COALESCE({count(x)}, 0)"
 
 
@@ -35,10 +36,12 @@ def filled_count_double(x: str) -> str:
 
 
 def filled_price_double(x: str) -> str:
+    """A double price, null, NaN and infinities becoming 0.0."""
     return f"(CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN 0.0 ELSE {x} END)"
 
 
 def money(x: str) -> str:
+    """A price as an exact decimal for sums."""
     return f"CAST({x} AS DECIMAL(28,10))"
 
 

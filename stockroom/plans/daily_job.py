@@ -80,6 +80,7 @@ class DailyRun:
 
 
 def output_path(root: str, name: str, run_date: str) -> str:
+    """The folder of one output for one run date."""
     return snapshot_path(root, name, run_date)
 
 

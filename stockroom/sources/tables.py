@@ -19,6 +19,7 @@ FEED = "catalog_feed"
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet path of one table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

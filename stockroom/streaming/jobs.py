@@ -20,6 +20,7 @@ def _paths(work: str) -> tuple[str, str]:
 
 
 def category_totals(spark: SparkSession, landing, schema, catalog: DataFrame, work: str) -> DataFrame:
+    """Run the category-totals stream to the end of what landed; return the totals."""
     target, checkpoint = _paths(work)
     stream = S.read_sales_stream(spark, landing, schema)
     S.run_to_end(S.start_category_totals(stream, catalog, SALES_COLUMNS, target, checkpoint))
@@ -27,6 +28,7 @@ def category_totals(spark: SparkSession, landing, schema, catalog: DataFrame, wo
 
 
 def product_rollup(spark: SparkSession, landing, schema, catalog: DataFrame, work: str) -> DataFrame:
+    """Run the product-rollup stream to the end of what landed; return the products."""
     target, checkpoint = _paths(work)
     stream = S.read_sales_stream(spark, landing, schema)
     S.run_to_end(S.start_product_rollup(stream, catalog, SALES_COLUMNS, target, checkpoint))
@@ -36,6 +38,7 @@ def product_rollup(spark: SparkSession, landing, schema, catalog: DataFrame, wor
 def enriched_append(
     spark: SparkSession, landing, schema, catalog: DataFrame, inventory: DataFrame, work: str
 ) -> DataFrame:
+    """Run the enriched append to the end of what landed; return the target table."""
     target, checkpoint = _paths(work)
     stream = S.read_sales_stream(spark, landing, schema)
     S.run_to_end(S.start_enriched_append(stream, catalog, inventory, SALES_COLUMNS, target, checkpoint))
@@ -43,6 +46,7 @@ def enriched_append(
 
 
 def quality_counts(spark: SparkSession, landing, schema, catalog: DataFrame, work: str) -> DataFrame:
+    """Run the quality-count stream to the end of what landed; return the counts."""
     target, checkpoint = _paths(work)
     stream = S.read_sales_stream(spark, landing, schema)
     S.run_to_end(S.start_quality_counts(stream, catalog, SALES_COLUMNS, target, checkpoint))
