@@ -144,3 +144,12 @@ def test_gate_passes_clean_inputs(spark):
 def test_required_columns(spark):
     got = {(r["table"], r["column"]): r["present"] for r in Q.check_columns(spark, sales(spark), products(spark), inventory(spark)).collect()}
     assert all(got.values()) and len(got) == 4
+
+
+def test_gate_skips_dates_and_categories_that_sales_lack(spark):
+    s = spark.createDataFrame([(1, 1), (2, 2)], "sale_id long, product_id long")
+    catalog = products(spark).withColumnRenamed("product_id", "id")
+    rows = {r["check_name"]: r["n_violations"] for r in Q.quality_gate(catalog, inventory(spark), s).collect()}
+    assert rows["invalid_sale_date"] == 0 and rows["unknown_category"] == 0
+    assert Q.check_categories(s, catalog).count() == 0
+    assert Q.unknown_categories(s, catalog).count() == 0
