@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom import jobs
-from stockroom.operators.upsert import create_store, merge_into_store, read_store, upsert_catalog
+from stockroom.operators.upsert import (
+    base_versions,
+    compact_store,
+    create_store,
+    merge_into_store,
+    read_store,
+    upsert_catalog,
+)
 from stockroom.plans import daily_job as D
 from stockroom.sources import csv as CSV
 from stockroom.sources import sinks as S
@@ -140,7 +147,14 @@ def test_upsert_replaces_older_and_inserts_new(spark, scratch):
     create_store(catalog, scratch)
     assert merge_into_store(spark, scratch, records) == 2
     assert merge_into_store(spark, scratch, records) == 0
-    assert {r["id"]: r["title"] for r in read_store(spark, scratch).collect()} == {1: "newer", 2: "keep", 3: "added"}
+    current = {r["id"]: (r["title"], r["source"]) for r in read_store(spark, scratch).collect()}
+    assert current == {1: ("newer", "feed"), 2: ("keep", "catalog"), 3: ("added", "feed")}
+    assert compact_store(spark, scratch) == 1 and base_versions(spark, scratch) == [0, 1]
+    assert {r["id"]: (r["title"], r["source"]) for r in read_store(spark, scratch).collect()} == current
+    assert merge_into_store(spark, scratch, records) == 0
+    later = records.where("id = 2").withColumn("fetched_at", F.to_timestamp(F.lit("2025-04-01 00:00:00")))
+    assert merge_into_store(spark, scratch, later) == 1
+    assert {r["id"]: r["title"] for r in read_store(spark, scratch).collect()} == {1: "newer", 2: "stale", 3: "added"}
 
 
 def _plan(df) -> str:
