@@ -397,7 +397,8 @@ def csv_export(spark: SparkSession, folder: str, run_date: str | None = None) ->
     run_date = run_date or today()
     root = work_folder(spark, "csv_export")
     m = _all_metrics(spark, folder)
-    CSV.write_csv(m.category_sales.orderBy("category"), S.snapshot_path(root, "ventas_categoria", run_date))
+    categories = m.category_sales.orderBy(F.asc_nulls_last("category"))
+    CSV.write_csv(categories, S.snapshot_path(root, "ventas_categoria", run_date))
     product_path = S.snapshot_path(root, "ventas_producto", run_date)
     CSV.write_csv(m.product_sales.orderBy(*R.best_seller_order()), product_path, single_file=False)
     types = {

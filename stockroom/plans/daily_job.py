@@ -133,7 +133,7 @@ def daily_sales_job(
     write_snapshot(metrics.merged, root, "merged", run_date)
     notify("merged_written")
 
-    write_csv(metrics.category_sales.orderBy("category"), output_path(root, "ventas_categoria", run_date))
+    write_csv(metrics.category_sales.orderBy(F.asc_nulls_last("category")), output_path(root, "ventas_categoria", run_date))
     write_csv(
         metrics.product_sales.orderBy(*best_seller_order()),
         output_path(root, "ventas_producto", run_date),
