@@ -109,8 +109,8 @@ def catalog_stock_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_products(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale with its catalog columns (``_x``/``_y`` on clashes), without key checks."""
-    sales = _sales(spark, folder)
-    return J.join_products(sales, C.conform_catalog(_catalog(spark, folder)), J.find_hot_keys(sales))
+    i = read_inputs(spark, folder)
+    return _enrich(i.sales, i.catalog, i.inventory, check=False, with_inventory=False)
 
 
 def join_inventory(spark: SparkSession, folder: str) -> DataFrame:

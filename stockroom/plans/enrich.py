@@ -31,13 +31,15 @@ def enrich_sales(
     check: bool = True,
     salt_hot_keys: bool = True,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    with_inventory: bool = True,
 ) -> DataFrame:
     """One row per sale with catalog then stock columns; fails on bad or repeated keys.
 
     The key checks and the measurement of both lookup tables run as one action
     before the joins (with ``check=False`` only the measurement runs).  A
     lookup table under ``broadcast_limit`` bytes is broadcast; otherwise it is
-    joined by shuffle, with hot keys salted.
+    joined by shuffle, with hot keys salted.  ``with_inventory=False`` stops
+    after the catalog join.
     """
     if "product_id" not in sales.columns:
         raise KeyError("sales need a column 'product_id'")
@@ -51,10 +53,13 @@ def enrich_sales(
     small_catalog = broadcast_if_small(conformed, numbers["catalog_bytes"], broadcast_limit)
     small_inventory = broadcast_if_small(inventory_k, numbers["inventory_bytes"], broadcast_limit)
     hot = None
-    if salt_hot_keys and (small_catalog is None or small_inventory is None):
+    needs_shuffle = small_catalog is None or (with_inventory and small_inventory is None)
+    if salt_hot_keys and needs_shuffle:
         hot = find_hot_keys(sales_k)
     with_products = join_products(sales_k, conformed if small_catalog is None else small_catalog,
                                   None if small_catalog is not None else hot)
+    if not with_inventory:
+        return with_products
     return join_inventory(with_products, inventory_k if small_inventory is None else small_inventory,
                           None if small_inventory is not None else hot)
 
