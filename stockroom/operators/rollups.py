@@ -35,7 +35,7 @@ def critical_sales_by_category(sales: DataFrame, catalog: DataFrame, inventory:
     flags = critical_stock(inventory).select("product_id", "is_critical_stock")
     lookup = catalog.select("product_id", "category")
     joined = per_product.join(lookup, "product_id", "left").join(flags, "product_id", "left")
-    critical = F.coalesce(F.col("is_critical_stock"), F.lit(0) < F.lit(0))
+    critical = F.coalesce(F.col("is_critical_stock"), F.lit(False))
     return joined.groupBy("category").agg(
         F.sum("n").alias("n_sales"),
         F.coalesce(F.sum(F.when(critical, F.col("n"))), F.lit(0)).cast("long").alias("n_critical"),
