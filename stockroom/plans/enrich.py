@@ -52,16 +52,19 @@ def enrich_sales(
         numbers = {r["rule"]: r["n"] for r in stats.collect()}
     small_catalog = broadcast_if_small(conformed, numbers["catalog_bytes"], broadcast_limit)
     small_inventory = broadcast_if_small(inventory_k, numbers["inventory_bytes"], broadcast_limit)
-    hot = None
     needs_shuffle = small_catalog is None or (with_inventory and small_inventory is None)
-    if salt_hot_keys and needs_shuffle:
-        hot = find_hot_keys(sales_k)
-    with_products = join_products(sales_k, conformed if small_catalog is None else small_catalog,
-                                  None if small_catalog is not None else hot)
+    hot = find_hot_keys(sales_k) if salt_hot_keys and needs_shuffle else None
+
+    # A broadcast side needs no salting; a shuffled side salts the hot keys.
+    if small_catalog is not None:
+        with_products = join_products(sales_k, small_catalog)
+    else:
+        with_products = join_products(sales_k, conformed, hot)
     if not with_inventory:
         return with_products
-    return join_inventory(with_products, inventory_k if small_inventory is None else small_inventory,
-                          None if small_inventory is not None else hot)
+    if small_inventory is not None:
+        return join_inventory(with_products, small_inventory)
+    return join_inventory(with_products, inventory_k, hot)
 
 
 def price_source(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) -> str:
