@@ -89,3 +89,28 @@ def test_shuffle_path_equals_broadcast_path(spark, sf0001):
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert "_lookup_salt" in plan
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_salting_spreads_a_key_holding_a_third_of_rows(spark):
+    # One key carries a third of the sale rows; the rest spread over 300 keys.
+    n = 30000
+    rows = [(i, 7 if i % 3 == 0 else 1000 + i % 300) for i in range(n)]
+    fact = spark.createDataFrame(rows, "sale_id long, product_id long")
+    dim = spark.createDataFrame([(k, f"p{k}") for k in [7] + list(range(1000, 1300))], "product_id long, title string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        def largest_task(df):
+            sizes = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+            return max(r["count"] for r in sizes)
+
+        hot = find_hot_keys(fact, sample_fraction=0.2)
+        plain = lookup_join(fact, dim)
+        salted = lookup_join(fact, dim, hot_keys=hot)
+        assert largest_task(plain) >= n // 3
+        assert largest_task(salted) < n // 4
+        assert salted.count() == n
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
