@@ -214,3 +214,19 @@ def test_quarantine_flags_match_on_both_join_paths(spark, sf0001):
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
     reasons = {tuple(r["reasons"]) for r in small.select("reasons").collect()}
     assert ("invalid_sale_date",) in reasons and ("unknown_category",) in reasons
+
+
+def test_grouped_jobs_aggregate_before_shuffling(spark, sf001):
+    # A group of identical rows or a hot product collapses to one row per task
+    # only when partial aggregation runs before the exchange.
+    for job in (jobs.repeated_sale_rows, jobs.reused_sale_ids, jobs.product_sales, jobs.check_categories):
+        plan = _plan(job(spark, sf001))
+        lines = plan.splitlines()
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert exchanges, job.__name__
+        for i in exchanges:
+            below = lines[i + 1]
+            assert "HashAggregate(" in below and ("partial_" in below or "functions=[]" in below), (
+                job.__name__,
+                lines[i],
+            )
