@@ -230,3 +230,13 @@ def test_grouped_jobs_aggregate_before_shuffling(spark, sf001):
                 job.__name__,
                 lines[i],
             )
+
+
+def test_command_line_runs_a_job_and_the_daily_batch(spark, sf0001, scratch):
+    from stockroom.__main__ import main
+
+    out = os.path.join(scratch, "categories")
+    assert main(["job", "category_sales", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.category_sales(spark, sf0001).count()
+    # The shop tables carry negative prices, so the gate blocks publishing.
+    assert main(["daily", "--tables", sf0001, "--out", os.path.join(scratch, "pub"), "--run-date", "2025-12-31"]) == 1
