@@ -239,7 +239,10 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def load_sets(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole shingle set of one document for each key, as (key, members)."""
+    """The whole shingle set of one document for each key, as (key, members).
+
+    Where rows repeat a doc_id, keys may repeat and others may join them, which does no harm.
+    """
     chosen = described.join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     ids = small(cut_lineage(chosen.select("doc_id").distinct()))
 
@@ -251,21 +254,43 @@ def load_sets(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFra
                 yield pa.record_batch([as_long(np.array([set_key(s) for s in sets], U64)), members], names=["key", "members"])
 
     texts = docs.join(ids, "doc_id", "left_semi").select("text")
-    return cut_lineage(texts.mapInArrow(run, "key long, members array<long>").join(keys, "key", "left_semi").dropDuplicates(["key"]))
+    return settled(texts.mapInArrow(run, "key long, members array<long>"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard index of 0.75 at least."""
+    """The pairs (a, b) whose sets have a Jaccard index of 0.75 at least.
+
+    Such sets differ in a seventh of their summed sizes at most. Chance pairs mostly differ in more
+    than that within a quarter of the hash range, so whole sets are moved for the others only.
+    """
+    pairs = settled(pairs)
+    keys = small(settled(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()))
+    sets = sets.join(keys, "key", "left_semi")
+    quarter = F.filter("members", lambda h: h.between(0, (1 << 62) - 1))
+    parts = sets.select("key", F.size("members").alias("n"), quarter.alias("q"))
+    near = pairs.join(parts.withColumnsRenamed({"key": "a", "n": "n_a", "q": "x"}), "a").join(parts.withColumnsRenamed({"key": "b", "n": "n_b", "q": "y"}), "b")
+    differ = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
+    near = near.where((4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (7 * differ <= F.col("n_a") + F.col("n_b")))
+    near = settled(near.select("a", "b").distinct())
     a = sets.select(F.col("key").alias("a"), F.col("members").alias("x"))
     b = sets.select(F.col("key").alias("b"), F.col("members").alias("y"))
-    sized = sets.select("key", F.size("members").alias("n"))
-    # Sizes alone rule out most chance pairs before whole sets are moved.
-    near = pairs.join(sized.withColumnsRenamed({"key": "a", "n": "n_a"}), "a").join(sized.withColumnsRenamed({"key": "b", "n": "n_b"}), "b")
-    near = near.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").select("a", "b")
     common = F.size(F.array_intersect("x", "y"))
     return near.join(a, "a").join(b, "b").where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def join_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the pairs (a, b) that connect all that linked pairs connect.
+
+    Each set is compared with its first partner before, so that families of copies need few pairs.
+    """
+    first = settled(verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets))
+    roots = connected(first)
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.withColumnsRenamed({"node": side, "root": f"root_{side}"}), side, "left")
+    left = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+    return settled(first.unionByName(verified(left, sets)))
+
+
 def rarest_shingles(sets: DataFrame) -> DataFrame:
     """(segment, key, shared, core, common, size) for the rarest shingles of each set.
 
@@ -274,7 +299,7 @@ def rarest_shingles(sets: DataFrame) -> DataFrame:
     """
     each = sets.select("key", F.explode("members").alias("segment"))
     counted = each.join(each.groupBy("segment").agg(F.count("*").alias("shared")), "segment")
-    ranked = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("shared", "segment"))).alias("all"))
+    ranked = counted.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("shared", "segment"))).alias("all"))
     enough = F.size("all") - F.ceil(F.size("all") * 3 / 4) + 1
     core = F.filter("all", lambda x: x["shared"] > COSTLY)
     rare = F.explode(F.slice("all", F.lit(1), enough.cast("int"))).alias("one")
@@ -338,8 +363,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(bound).distinct()
     sets = load_sets(docs, described, needed)
     finer = cut_lineage(rarest_shingles(sets.join(bound, "key", "left_semi")))
-    pairs = pairs.union(pairs_within(finer.where(F.col("shared") <= COSTLY))).distinct()
-    edges = join_costly(finer.where(F.col("shared") > COSTLY), cut_lineage(verified(pairs, sets)), sets)
+    pairs = settled(pairs.union(pairs_within(finer.where(F.col("shared") <= COSTLY))).distinct())
+    edges = join_costly(finer.where(F.col("shared") > COSTLY), join_pairs(pairs, sets), sets)
 
     roots = connected(edges).withColumnRenamed("node", "key")
     smallest = described.where("key != 0").groupBy("key").agg(F.min("doc_id").alias("low")).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
