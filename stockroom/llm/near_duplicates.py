@@ -33,6 +33,8 @@ WORDS = 5
 COSTLY = 40
 #: Rounds of comparing with one representative for each costly segment.
 ROUNDS = 2
+#: Parts of the hash range in a sketch.
+PARTS = 128
 #: Signatures that one task sorts, about.
 TASK_SIGNATURES = 3_000_000
 
@@ -105,16 +107,24 @@ def signatures(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     return (np.concatenate(out) if out else hashes[:0]), spare
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """How many members lie in each part of the hash range, 255 at most."""
+    return np.minimum(np.bincount((hashes >> U64(57)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes()
+
+
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the set's key (0 for an empty set) of every document."""
+    """doc_id, n_shingles, the set's key (0 for an empty set) and its sketch, for every document.
+
+    The sketch counts, up to 255, the members in each of ``PARTS`` equal parts of the hash range.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_key(s)) for s in shingle_sets(batch.column("text"))]
-            sizes, keys = np.array(found, U64).reshape(-1, 2).T
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes.astype(np.int64)), as_long(keys.copy())], names=["doc_id", "n_shingles", "key"])
+            found = [(len(s), set_key(s), sketch(s)) for s in shingle_sets(batch.column("text"))]
+            sizes, keys = np.array([x[:2] for x in found], U64).reshape(-1, 2).T
+            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes.astype(np.int64)), as_long(keys.copy()), pa.array([x[2] for x in found], pa.binary())], names=["doc_id", "n_shingles", "key", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long, sketch binary")
 
 
 def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
@@ -239,7 +249,7 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def load_sets(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole shingle set of one document for each key, as (key, members).
+    """The whole shingle set of one document for each key, as (key, members, sketch).
 
     Where rows repeat a doc_id, keys may repeat and others may join them, which does no harm.
     """
@@ -251,31 +261,40 @@ def load_sets(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFra
             for first in range(0, len(batch), 500):
                 sets = list(shingle_sets(batch.column("text").slice(first, 500)))
                 members = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), as_long(np.concatenate(sets)))
-                yield pa.record_batch([as_long(np.array([set_key(s) for s in sets], U64)), members], names=["key", "members"])
+                yield pa.record_batch([as_long(np.array([set_key(s) for s in sets], U64)), members, pa.array([sketch(s) for s in sets], pa.binary())], names=["key", "members", "sketch"])
 
     texts = docs.join(ids, "doc_id", "left_semi").select("text")
-    return settled(texts.mapInArrow(run, "key long, members array<long>"))
+    return settled(texts.mapInArrow(run, "key long, members array<long>, sketch binary"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard index of 0.75 at least.
+def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may link by their sketches (key, n, sketch).
 
-    Such sets differ in a seventh of their summed sizes at most. Chance pairs mostly differ in more
-    than that within a quarter of the hash range, so whole sets are moved for the others only.
+    Linked sets differ in a seventh of their summed sizes at most, and so do their sketches.
     """
-    pairs = settled(pairs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16) for c in ("x", "y"))
+                near = 7 * np.abs(x - y).sum(axis=1, dtype=np.int64) <= batch.column("n").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    a = sketches.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("x"))
+    b = sketches.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("y"))
+    sized = pairs.join(a, "a").join(b, "b").where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+    return sized.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInArrow(run, "a long, b long")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets have a Jaccard index of 0.75 at least."""
+    pairs = settled(alike(pairs, sets.select("key", F.size("members").alias("n"), "sketch")))
     keys = small(settled(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()))
     sets = sets.join(keys, "key", "left_semi")
-    quarter = F.filter("members", lambda h: h.between(0, (1 << 62) - 1))
-    parts = sets.select("key", F.size("members").alias("n"), quarter.alias("q"))
-    near = pairs.join(parts.withColumnsRenamed({"key": "a", "n": "n_a", "q": "x"}), "a").join(parts.withColumnsRenamed({"key": "b", "n": "n_b", "q": "y"}), "b")
-    differ = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
-    near = near.where((4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (7 * differ <= F.col("n_a") + F.col("n_b")))
-    near = settled(near.select("a", "b").distinct())
     a = sets.select(F.col("key").alias("a"), F.col("members").alias("x"))
     b = sets.select(F.col("key").alias("b"), F.col("members").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return near.join(a, "a").join(b, "b").where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
 def join_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -351,13 +370,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     smallest doc_id. A null text or one without words has no shingles and links with nothing.
     Repeated rows each get a result.
     """
-    described = cut_lineage(describe_sets(docs))
+    described = settled(describe_sets(docs))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     buckets = max(partitions, -(-total // TASK_SIGNATURES))
     found = cut_lineage(signature_blocks(docs, buckets).groupBy("bucket").applyInArrow(match_bucket, "a long, b long, spare int"))
 
-    pairs = cut_lineage(found.where("spare < 0").select("a", "b").distinct())
+    sketches = described.where("n_shingles > 3").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    pairs = settled(alike(found.where("spare < 0").select("a", "b").distinct(), sketches))
     costly = found.where("spare >= 0").select(F.col("b").alias("key"), "spare")
     bound = cut_lineage(costly.groupBy("key").agg(F.count("*").alias("n"), F.min("spare").alias("spare")).where("n > spare").select("key"))
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(bound).distinct()
