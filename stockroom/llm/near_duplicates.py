@@ -31,8 +31,8 @@ from stockroom.session import cut_lineage, work_folder
 WORDS = 5
 #: Sets that share a segment beyond which it counts as costly.
 COSTLY = 40
-#: Rounds of comparing with one representative for each costly segment.
-ROUNDS = 2
+#: Rounds of comparing each set with one representative of its costly segments.
+ROUNDS = 3
 #: Parts of the hash range in a sketch.
 PARTS = 128
 #: Signatures that one task sorts, about.
@@ -338,7 +338,7 @@ def join_costly(costly: DataFrame, edges: DataFrame, sets: DataFrame) -> DataFra
     known already. Two other sets overlap in their cores only. Then whoever links with any set of
     some core also links with the smallest set of that core, its head. So comparing each set with
     heads connects all that belongs together. Before that, a few rounds compare each set with one
-    changing member of each of its segments, which connects most.
+    changing member of its segments, which connects most.
     """
     if costly.isEmpty():
         return edges
@@ -354,7 +354,9 @@ def join_costly(costly: DataFrame, edges: DataFrame, sets: DataFrame) -> DataFra
         if mixed.isEmpty():
             return edges
         if turn < ROUNDS:
-            pairs = named.join(mixed, "segment").where("root != one.root").select(F.least("key", "one.key").alias("a"), F.greatest("key", "one.key").alias("b"))
+            chosen = F.min_by("one.key", F.xxhash64("one.key", "key", F.lit(turn))).alias("partner")
+            pairs = named.join(mixed, "segment").where("root != one.root").groupBy("key").agg(chosen)
+            pairs = pairs.select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
     left = named.join(mixed, "segment", "left_semi")
     right = left.join(heads.select(F.col("head").alias("key")), "key", "left_semi")
     right = right.select("segment", *[F.col(c).alias(f"{c}_2") for c in ("key", "root", "common", "size")])
