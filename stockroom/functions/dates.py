@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 
 DEFAULT_DATE_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?))?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?))?\z"
 )
 
 

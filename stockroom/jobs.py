@@ -240,13 +240,18 @@ def sales_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The product rollup with best-seller ranks; merged sales and category totals come with it."""
-    return R.best_sellers(product_sales(spark, folder))
+    """Write merged sales and category totals to a new work folder; return the ranked product rollup."""
+    metrics = _all_metrics(spark, folder)
+    out = work_folder(spark, "sales-metrics")
+    metrics.merged.write.parquet(f"{out}/merged_sales")
+    metrics.category_sales.write.parquet(f"{out}/category_sales")
+    return R.best_sellers(metrics.product_sales)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Merged sale rows and category groups, for the run report."""
     i = read_inputs(spark, folder)
+    K.validate_lookup_inputs(i.sales, C.conform_catalog(i.catalog), i.inventory)
     totals = M.sales_by_product(M.priced_sales(K.cast_key(i.sales)))
     return M.summary_from_totals(totals, C.conform_catalog(i.catalog))
 
@@ -273,6 +278,7 @@ def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
 def critical_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog category: sale rows, and rows of products below their minimum stock."""
     i = read_inputs(spark, folder)
+    K.validate_lookup_inputs(i.sales, C.conform_catalog(i.catalog), i.inventory)
     return RU.critical_sales_by_category(K.cast_key(i.sales), C.conform_catalog(i.catalog), i.inventory)
 
 

@@ -89,29 +89,31 @@ def _shuffle_partitions(df: DataFrame) -> int:
 def find_hot_keys(
     fact: DataFrame,
     key: str = "product_id",
-    min_share: float = 0.01,
+    min_share: float | None = None,
     sample_fraction: float = 0.01,
-    max_keys: int = 100,
     seed: int = 7,
 ) -> dict:
     """Keys holding at least ``min_share`` of the fact rows, with a bucket count each.
 
+    By default that is half of what one shuffle partition holds on average.
+
     A key's bucket count spreads its rows over about as many tasks as its share
     of the data would fill.  Only a sample of the key column is read and at
-    most ``max_keys + 1`` rows return to the driver.
+    most ``1 / min_share + 1`` rows return to the driver.
     """
+    partitions = _shuffle_partitions(fact)
+    min_share = min_share or 0.5 / partitions
     sample = fact.select(F.col(key).alias("k")).sample(False, sample_fraction, seed)
     rows = (
         sample.rollup("k")
         .agg(F.count("*").alias("n"), F.grouping("k").alias("is_total"))
         .orderBy(F.desc("n"))
-        .limit(max_keys + 1)
+        .limit(math.ceil(1 / min_share) + 1)
         .collect()
     )
     total = next((r["n"] for r in rows if r["is_total"] == 1), 0)
     if not total:
         return {}
-    partitions = _shuffle_partitions(fact)
     hot = {}
     for r in rows:
         if r["is_total"] == 0 and r["k"] is not None and r["n"] >= max(2, min_share * total):
@@ -127,7 +129,7 @@ def _bucket_count(hot: Mapping, key: Column) -> Column:
 
 def _salted(left: DataFrame, right: DataFrame, key: str, hot: Mapping) -> tuple[DataFrame, DataFrame]:
     n_left = _bucket_count(hot, F.col(key))
-    left = left.withColumn(SALT, F.floor(F.rand(11) * n_left).cast("int"))
+    left = left.withColumn(SALT, F.pmod(F.xxhash64(*left.columns), n_left).cast("int"))
     n_right = _bucket_count(hot, F.col(key))
     right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), (n_right - 1).cast("int"))))
     return left, right

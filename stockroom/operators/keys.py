@@ -76,9 +76,12 @@ def strict_key_cast(df: DataFrame, source: str, key: str = "product_id") -> Data
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys occurring more than once, with their number of rows."""
+    """Keys occurring more than once, with their number of rows.
+
+    Keys are compared as the integers that the lookup joins use.
+    """
     return (
-        df.groupBy(F.col(key).alias("product_id"))
+        df.groupBy(key_as_long(F.col(key), df.schema[key].dataType).alias("product_id"))
         .agg(F.count("*").alias("n_rows"))
         .filter(F.col("n_rows") > 1)
     )
@@ -110,19 +113,19 @@ def many_to_one_violations(catalog: DataFrame, inventory: DataFrame) -> DataFram
 def dimension_stats(df: DataFrame, key: str, measure: bool = False) -> DataFrame:
     """One row for a lookup table: ``bad`` keys, ``repeated`` keys and measured ``bytes``.
 
-    The table is grouped once by its raw key (partial aggregation first);
+    The table is grouped once by its key as an integer, as the joins use it;
     ``bad`` counts rows whose key is null or not an integer, ``repeated``
-    counts keys occurring more than once, and ``bytes`` sums the bytes of all
+    counts such integers occurring more than once, and ``bytes`` sums the bytes of all
     values when ``measure`` is set (else 0).
     """
     from stockroom.operators.joins import row_bytes
 
     size = F.sum(row_bytes(df)) if measure else F.lit(0).cast("long")
-    per_key = df.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("_n"), size.alias("_b"))
-    bad = key_as_long(F.col("_k"), df.schema[key].dataType).isNull()
+    per_key = df.groupBy(key_as_long(F.col(key), df.schema[key].dataType).alias("_k")).agg(F.count("*").alias("_n"), size.alias("_b"))
+    bad = F.col("_k").isNull()
     return per_key.agg(
         F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).cast("long").alias("bad"),
-        F.count_if(F.col("_n") > 1).cast("long").alias("repeated"),
+        F.count_if((F.col("_n") > 1) & ~bad).cast("long").alias("repeated"),
         F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("bytes"),
     )
 

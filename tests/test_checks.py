@@ -8,56 +8,35 @@ from pyspark.sql import functions as F
 from stockroom.operators import quality as Q
 
 
-def products(spark, first_price=10.0):
+def products(spark):
     return spark.createDataFrame(
-        [(1, "A", first_price, "cat1"), (2, "B", 20.0, "cat2"), (3, "C", 15.0, "cat3")],
+        [(41, "kettle", 0.0, "kitchen"), (77, "lamp", 39.9, "light"), (5003, None, 1250.0, None)],
         "product_id long, title string, price double, category string",
     )
 
 
-def sales(spark, first_date="2025-01-01"):
+def sales(spark):
     return spark.createDataFrame(
-        [(100, 1, 2, first_date), (101, 2, 1, "2025-01-02")],
+        [(9001, 77, 3, "2024-2-29"), (9002, 77, -1, "2024-03-01 08:15:00"), (9003, 600, 12, "2025-12-31")],
         "sale_id long, product_id long, quantity long, sale_date string",
     )
 
 
-def inventory(spark, first_stock=5.0):
+def inventory(spark):
     return spark.createDataFrame(
-        [(1, first_stock, 2), (2, 0.0, 1), (3, 10.0, 5)], "product_id long, current_stock double, min_stock long"
+        [(41, 0.0, 4), (77, 218.0, 25), (5003, None, None)], "product_id long, current_stock double, min_stock long"
     )
 
 
-def test_positive_prices_pass(spark):
-    Q.assert_passes(Q.check_prices(products(spark)), "prices")
+def test_a_failed_check_names_itself(spark):
+    faulty = inventory(spark).withColumn("current_stock", F.col("current_stock") / -4)
+    with pytest.raises(AssertionError, match="shelf count"):
+        Q.assert_passes(Q.check_stock(faulty), "shelf count")
 
 
-def test_negative_price_fails(spark):
-    with pytest.raises(AssertionError):
-        Q.assert_passes(Q.check_prices(products(spark, -5.0)), "prices")
-
-
-def test_whole_stock_passes(spark):
-    Q.assert_passes(Q.check_stock(inventory(spark)), "stock")
-
-
-def test_negative_stock_fails(spark):
-    with pytest.raises(AssertionError):
-        Q.assert_passes(Q.check_stock(inventory(spark, -1.0)), "stock")
-
-
-def test_categories_from_the_catalog_pass(spark):
-    p = products(spark)
-    s = sales(spark).join(p.select("product_id", "category"), "product_id", "left")
-    assert Q.check_categories(s, p).count() == 0
-
-
-def test_iso_dates_pass(spark):
-    assert Q.check_dates(sales(spark)).count() == 0
-
-
-def test_junk_date_fails(spark):
-    assert Q.check_dates(sales(spark, "not-a-date")).count() == 1
+def test_categories_typed_by_sellers_must_be_in_the_catalog(spark):
+    typed = sales(spark).withColumn("category", F.when(F.col("sale_id") == 9001, "light").when(F.col("sale_id") == 9002, "Light"))
+    assert [(r["category"], r["n_sales"]) for r in Q.check_categories(typed, products(spark)).collect()] == [("Light", 1)]
 
 
 def test_price_text_rules(spark):
@@ -101,6 +80,8 @@ def test_category_comparison_is_exact(spark):
         ("2025/10/21", False),
         (" 2025-10-21", False),
         ("2025-10-21T24:00:00", False),
+        ("2025-10-21\n", False),
+        ("2025-10-21T10:00:00\r\n", False),
         ("", False),
         ("TBD", False),
         (None, False),
@@ -137,7 +118,7 @@ def test_gate_counts_every_rule_in_order(spark):
 
 
 def test_gate_passes_clean_inputs(spark):
-    rows = Q.run_gate(Q.quality_gate(products(spark).withColumnRenamed("product_id", "id"), inventory(spark), sales(spark).withColumn("category", F.lit("cat1"))))
+    rows = Q.run_gate(Q.quality_gate(products(spark).withColumnRenamed("product_id", "id"), inventory(spark), sales(spark).withColumn("category", F.lit("light"))))
     assert all(r["passed"] for r in rows)
 
 

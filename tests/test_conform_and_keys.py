@@ -114,3 +114,11 @@ def test_salting_spreads_a_key_holding_a_third_of_rows(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_keys_that_truncate_to_the_same_integer_repeat(spark):
+    from stockroom.operators.keys import dimension_stats, repeated_keys
+
+    stock = spark.createDataFrame([(1.2,), (1.7,), (3.0,)], "product_id double")
+    assert [tuple(r) for r in repeated_keys(stock, "product_id").collect()] == [(1, 2)]
+    assert dimension_stats(stock, "product_id").first()["repeated"] == 1
