@@ -120,7 +120,7 @@ def count_bigrams(docs: DataFrame, items: Items) -> np.ndarray:
         at = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["pair", "n"])
 
-    found = docs.select("text").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out = np.zeros(size * size)
     out[found["pair"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(size, size)
@@ -206,7 +206,7 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     texts = train.count()
     total = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     n_train, vocabulary = total["n"] + texts, total["v"] + bool(texts)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
     words = np.sort(top["word"].to_numpy(np.int64)[:WORDS].view(U64))
     items = Items(words)
     bigrams = count_bigrams(train, items)
@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     emit = np.log10(seen / np.bincount(label, seen, CLASSES)[label])
     chosen = top[["word"]].head(WORDS)
     rest = counts.join(F.broadcast(spark.createDataFrame(chosen, "word long")), "word", "left_anti")
-    groups = rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
+    groups = rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow().to_pandas()
     inside = np.full(ENDINGS, 0.5)
     inside[groups["ending"].to_numpy(np.int64)] += groups["n"].to_numpy(float) + 0.5 * groups["v"].to_numpy(float)
     emit[len(words) : len(words) + ENDINGS] -= np.log10(inside)

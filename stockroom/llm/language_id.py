@@ -94,7 +94,7 @@ def train(docs: DataFrame, buckets: int = BUCKETS) -> tuple[list[str], np.ndarra
         raise ValueError(f"more than {MOST_LANGUAGES} languages in the training labels")
     counts = np.zeros((buckets + 1, len(langs)))
     place = {x: i for i, x in enumerate(langs)}
-    found = summed.toPandas()
+    found = summed.toArrow().to_pandas()
     np.add.at(counts, (found["bucket"].to_numpy(), found["lang"].map(place).to_numpy(np.int64)), found["n"].to_numpy())
     grams = counts[:buckets] + 0.5
     return langs, np.vstack([np.log(grams / grams.sum(axis=0)), np.log((counts[buckets:] + 1) / (counts[buckets].sum() + len(langs)))]).astype(np.float32)

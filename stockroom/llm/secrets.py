@@ -138,7 +138,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     findings: columns as returned here, and ``label``. Positions count code points. Null texts have no
     findings; repeated rows repeat theirs.
     """
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(ORDINARY_WORDS).toPandas()
+    top = count_words(docs).orderBy(F.desc("n"), "word").limit(ORDINARY_WORDS).toArrow().to_pandas()
     ordinary = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
     found = cut_lineage(candidates(docs, ordinary))
     if labelled is None:

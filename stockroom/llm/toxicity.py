@@ -152,7 +152,7 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / (totals.get(1, 0) + 1)) - F.log(good / (totals.get(0, 0) + 1)) - 1.5 * F.sqrt(1 / bad + 1 / good)
     kept = counts.where("bad >= 3").select("pattern", weight.alias("weight")).where("weight >= 1")
-    kept = kept.orderBy(F.desc("weight"), "pattern").limit(PATTERNS).toPandas()
+    kept = kept.orderBy(F.desc("weight"), "pattern").limit(PATTERNS).toArrow().to_pandas()
     hashes = kept["pattern"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return Grammar(hashes[order], kept["weight"].to_numpy(float)[order])
@@ -186,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Grammar, np.ndarray]:
             yield pa.record_batch([*(pa.array(c) for c in x.T), batch.column("toxic").cast(pa.float64())], names=[*FEATURES, "toxic"])
 
     schema = ", ".join(f"{c} double" for c in [*FEATURES, "toxic"])
-    found = rows.mapInArrow(run, schema).toPandas()
+    found = rows.mapInArrow(run, schema).toArrow().to_pandas()
     return grammar, fit_logistic(found[FEATURES].to_numpy(float), found["toxic"].to_numpy(float))
 
 
