@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, secrets, token_counts, toxicity
+from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, repeated_spans, secrets, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +56,10 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and group of near copies of every document."""
     return near_duplicates.link_documents(documents(spark, folder))
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and spans removed from every document because they occurred earlier, and a digest of the rest."""
+    removed = repeated_spans.remove_repeats(documents(spark, folder))
+    total = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
+    return removed.select("doc_id", "n_bytes", total.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

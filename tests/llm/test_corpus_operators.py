@@ -10,9 +10,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, secrets, token_counts, toxicity
+from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, repeated_spans, secrets, token_counts, toxicity
 
 SPACE_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -192,3 +193,48 @@ def test_secrets_are_found_and_redacted(spark):
     texts = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
     assert texts[90] is None and texts[91] == "no secret here"
     assert all(texts[i] == re.sub(r"=[0-9a-f]{20}", "=[secret]", t) for i, t in rows[:40])
+
+
+def plain_removal(rows: list[tuple]) -> list[tuple]:
+    """Each document without the bytes of 100-byte strings that started earlier."""
+    texts = sorted({(r[0], (r[1] or "").encode()) for r in rows})
+    seen, kept = set(), {}
+    for i, text in texts:
+        gone = bytearray(len(text))
+        for p in range(len(text) - 99):
+            if text[p : p + 100] in seen:
+                gone[p : p + 100] = b"\1" * 100
+            seen.add(text[p : p + 100])
+        spans = [(m.start(), m.end()) for m in re.finditer(b"\1+", bytes(gone))]
+        kept[i, text] = (i, len(text), spans, bytes(b for b, g in zip(text, gone, strict=True) if not g))
+    return sorted(kept[r[0], (r[1] or "").encode()] for r in rows)
+
+
+@pytest.mark.parametrize("together", [20_000, 5])
+def test_repeated_spans_are_removed(spark, docs, rows, empty, together):
+    # With small limits, stretches of one anchor are sorted in parts.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2 * together)
+    got = repeated_spans.remove_repeats(docs, together).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r["doc_id"], r["n_bytes"], [tuple(x) for x in r["spans"]], bytes(r["kept"])) for r in got) == plain_removal(rows)
+    assert repeated_spans.remove_repeats(empty).count() == 0
+
+
+def test_repeated_spans_of_passages_and_runs(spark):
+    rng = random.Random(6)
+    passage = sentence(rng, 60)
+    rows = [(i, f"{sentence(rng, 30)} {passage[i % 7 :]} {sentence(rng, 30)}") for i in range(80)]
+    rows += [(100, "a" * 3000), (101, "b" + "a" * 150), (102, "é" * 200), (103, "xyz" * 100), (104, passage[:100]), (105, passage[:99])]
+    got = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_bytes"], [tuple(x) for x in r["spans"]], bytes(r["kept"])) for r in got) == plain_removal(rows)
+
+
+def test_suffixes_are_sorted():
+    rng = random.Random(7)
+    data = b"".join(rng.choice([b"ab" * 30, b"ab" * 29 + b"c", b"b" * 45]) for _ in range(60))
+    starts = list(range(len(data) - 99))
+    group = [s % 3 for s in starts]
+    order, head = repeated_spans.sort_suffixes(np.frombuffer(data, np.uint8), np.array(starts), np.array(group))
+    strings = [(group[i], data[i : i + 100]) for i in order]
+    assert strings == sorted(strings)
+    assert [strings.index(x) for x in strings] == head.tolist()
