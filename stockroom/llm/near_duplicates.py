@@ -33,8 +33,9 @@ WORDS = 5
 COSTLY = 40
 #: Rounds of comparing each set with one representative of its costly segments.
 ROUNDS = 3
-#: Parts of the hash range in a sketch.
+#: Parts of the hash range in a sketch, at least; larger sets have more, with ``PER_PART`` members or up to twice as many in each.
 PARTS = 128
+PER_PART = 4
 #: Signatures that one task sorts, about.
 TASK_SIGNATURES = 3_000_000
 
@@ -108,14 +109,31 @@ def signatures(hashes: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    """How many members lie in each part of the hash range, 255 at most."""
-    return np.minimum(np.bincount((hashes >> U64(57)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes()
+    """How many members lie in each part of the hash range, 255 at most.
+
+    The number of parts is a power of two that grows with the set: with many members in each part,
+    unrelated sets would look alike.
+    """
+    bits = max(PARTS, -(-len(hashes) // PER_PART)).bit_length() - 1
+    counts = np.bincount((hashes >> U64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def sketch_differences(x: list[bytes], y: list[bytes]) -> np.ndarray:
+    """Summed differences of pairs of sketches; the finer one is added up to the other's parts."""
+    out = np.zeros(len(x), np.int64)
+    sizes = np.array([(len(a), len(b)) for a, b in zip(x, y, strict=True)])
+    for pair in np.unique(sizes, axis=0):
+        rows = np.flatnonzero((sizes == pair).all(axis=1))
+        counts = [np.frombuffer(b"".join([side[i] for i in rows]), np.uint8).reshape(len(rows), pair.min(), -1).sum(axis=2, dtype=np.int32) for side in (x, y)]
+        out[rows] = np.abs(np.minimum(counts[0], 255) - np.minimum(counts[1], 255)).sum(axis=1, dtype=np.int64)
+    return out
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, the set's key (0 for an empty set) and its sketch, for every document.
 
-    The sketch counts, up to 255, the members in each of ``PARTS`` equal parts of the hash range.
+    The sketch counts the members in equal parts of the hash range.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,8 +294,7 @@ def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16) for c in ("x", "y"))
-                near = 7 * np.abs(x - y).sum(axis=1, dtype=np.int64) <= batch.column("n").to_numpy()
+                near = 7 * sketch_differences(batch.column("x").to_pylist(), batch.column("y").to_pylist()) <= batch.column("n").to_numpy()
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
     a = sketches.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("x"))

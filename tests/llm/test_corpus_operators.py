@@ -238,3 +238,14 @@ def test_suffixes_are_sorted():
     strings = [(group[i], data[i : i + 100]) for i in order]
     assert strings == sorted(strings)
     assert [strings.index(x) for x in strings] == head.tolist()
+
+
+def test_sketches_never_rule_out_links():
+    rng = np.random.default_rng(8)
+    for n in (5, 1020, 2040, 5000, 40_000):
+        x = rng.integers(0, 1 << 64, n, np.uint64)
+        cut = x[: -(-3 * n // 4)]
+        other = rng.integers(0, 1 << 64, n, np.uint64)
+        near, far = near_duplicates.sketch_differences([near_duplicates.sketch(x)] * 2, [near_duplicates.sketch(cut), near_duplicates.sketch(other)])
+        assert near == n - len(cut)
+        assert 7 * far > 2 * n
