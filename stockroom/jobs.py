@@ -416,7 +416,7 @@ def csv_export(spark: SparkSession, folder: str, run_date: str | None = None) ->
         "estimated_profit": "double",
         "profit_margin": "double",
     }
-    return CSV.read_csv(spark, product_path, types, multi_line=True).select(*M.PRODUCT_COLUMNS)
+    return CSV.read_csv(spark, product_path, types, multi_line=True, null_tokens=False).select(*M.PRODUCT_COLUMNS)
 
 
 def sales_report(spark: SparkSession, folder: str, run_date: str | None = None, k: int = 5) -> DataFrame:
@@ -475,7 +475,7 @@ def daily_sales_job(spark: SparkSession, folder: str, run_date: str | None = Non
 
 
 def daily_job_restart(
-    spark: SparkSession, folder: str, run_date: str | None = None, stop_after: str = "merged_written"
+    spark: SparkSession, folder: str, run_date: str | None = None, stop_after: str = "snapshots_written"
 ) -> DataFrame:
     """Stop the daily batch after a stage, rerun it, and list the date's outputs."""
     return D.restart_after_stop(read_inputs(spark, folder), work_folder(spark, "daily"), run_date or today(), stop_after)

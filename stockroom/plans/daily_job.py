@@ -31,7 +31,7 @@ from stockroom.operators.ranking import best_seller_order, top_products
 from stockroom.plans.enrich import sales_metrics
 from stockroom.plans.report import report_lines, write_report
 from stockroom.sources.csv import write_csv
-from stockroom.sources.sinks import is_complete, read_snapshot, snapshot_path, write_snapshot
+from stockroom.sources.sinks import is_complete, read_snapshot, reopen_text, snapshot_path, write_snapshot
 from stockroom.sources.tables import ShopInputs
 
 log = logging.getLogger(__name__)
@@ -129,6 +129,8 @@ def daily_sales_job(
         raise
     notify("gate_passed")
 
+    # The report comes last and marks a finished run, so an earlier run's must not stand beside new tables.
+    reopen_text(spark, output_path(root, "report", run_date))
     metrics = sales_metrics(raw.sales, raw.catalog, raw.inventory, check=False)
     write_snapshot(metrics.merged, root, "merged", run_date)
     notify("merged_written")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.numeric import parse_count, parse_number
@@ -43,6 +43,14 @@ _WRITE_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while reading, to tell it from an unquoted one.
+_QUOTED_EMPTY = "\u0000\u0001empty"
+
+
+def _restore_empty(text: Column) -> Column:
+    return F.when(text == _QUOTED_EMPTY, "").otherwise(text)
+
+
 def _convert(column: str, type_name: str):
     text = F.col(f"`{column}`")
     if type_name in ("bigint", "long", "int"):
@@ -53,18 +61,29 @@ def _convert(column: str, type_name: str):
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+    null_tokens: bool = True,
 ) -> DataFrame:
     """A headered CSV file as text, null tokens made null, known columns converted by name.
 
     Numbers are parsed by the shared numeric-text rule, so ``NaN`` and junk
     become null rather than failing the read.  ``multi_line`` allows quoted
     line breaks inside fields; it makes each file a single task, so leave it
-    off for large exports whose fields hold no line breaks.
+    off for large exports whose fields hold no line breaks.  Without
+    ``null_tokens``, as for files that :func:`write_csv` made, only an unquoted
+    empty field is null, and texts such as ``NA`` stay.
     """
     types = SALES_TYPES if types is None else types
-    raw = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
-    cleaned = raw.select([null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    if null_tokens:
+        raw, clean = reader.csv(path), null_tokens_to_null
+    else:
+        raw = reader.option("nullValue", "").option("emptyValue", _QUOTED_EMPTY).csv(path)
+        clean = _restore_empty
+    cleaned = raw.select([clean(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     return cleaned.select([_convert(c, types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in cleaned.columns])
 
 

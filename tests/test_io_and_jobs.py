@@ -240,3 +240,41 @@ def test_command_line_runs_a_job_and_the_daily_batch(spark, sf0001, scratch):
     assert spark.read.parquet(out).count() == jobs.category_sales(spark, sf0001).count()
     # The shop tables carry negative prices, so the gate blocks publishing.
     assert main(["daily", "--tables", sf0001, "--out", os.path.join(scratch, "pub"), "--run-date", "2025-12-31"]) == 1
+
+
+def test_rerun_stopped_midway_is_not_complete(spark, scratch):
+    i = clean_inputs(spark)
+    D.run_daily(i, scratch, "2025-01-07")
+    with pytest.raises(D.StopRequested):
+        D.run_daily(i, scratch, "2025-01-07", on_stage=D.stop_at("merged_written"))
+    assert not {r["output"]: r["complete"] for r in D.run_outputs(spark, scratch, "2025-01-07").collect()}["report"]
+    D.run_daily(i, scratch, "2025-01-07")
+    assert all(r["complete"] for r in D.run_outputs(spark, scratch, "2025-01-07").collect())
+
+
+def test_csv_without_null_tokens_keeps_every_text(spark, scratch):
+    df = spark.createDataFrame([(1, "NA"), (2, ""), (3, None), (4, " null ")], "product_id long, title string")
+    CSV.write_csv(df, scratch + "/t")
+    assert sorted(CSV.read_csv(spark, scratch + "/t", null_tokens=False).collect()) == sorted(df.collect())
+
+
+def feed_of(spark, body):
+    row = (1, "u", "2025-03-09 02:30:00", 200, "application/json", body)
+    df = spark.createDataFrame([row], "fetch_id long, source_url string, fetched_at string, status int, content_type string, body string")
+    return df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+
+
+def test_feed_prices_are_numbers_or_strings(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    body = '[{"price":12.50},{"price":"true"},{"price":true},{"price":[1]},{"price":{"a":1}},{"price":null},{}]'
+    rows = parse_catalog_feed(feed_of(spark, body)).orderBy("position").collect()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["price"] for r in rows] == ["12.50", "true", None, None, None, None, None]
+    assert str(rows[0]["fetched_at"]) == "2025-03-09 02:30:00"
+
+
+@pytest.mark.parametrize("body", ['[{"id":1}],"fetch_id":99', "[null]", '[{"id":1}] x', '[{"id":1}]],[', '{"id":1}', "[1]"])
+def test_feed_rejects_malformed_bodies(spark, body):
+    with pytest.raises(Exception, match="(?i)body|malformed|parse"):
+        parse_catalog_feed(feed_of(spark, body)).collect()
