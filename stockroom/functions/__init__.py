@@ -4,6 +4,7 @@ from stockroom.functions.dates import sale_day
 from stockroom.functions.numeric import (
     fill_count,
     fill_number,
+    amount,
     line_value,
     money,
     money_sum,
@@ -18,6 +19,7 @@ __all__ = [
     "fill_count",
     "fill_number",
     "is_null_token",
+    "amount",
     "line_value",
     "money",
     "money_sum",

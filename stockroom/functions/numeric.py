@@ -20,11 +20,13 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericTyp
 # Optional sign, digits with optional fraction or a bare fraction, optional exponent.
 NUMBER_BODY = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 NUMERIC_TEXT = r"^\s*(" + NUMBER_BODY + r")\s*$"
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# The whole part of numbers written without an exponent.
+WHOLE_PART = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
 
-# Money is accumulated exactly as a decimal, then rounded once to double, so
-# that sums do not depend on partitioning or arrival order.
-MONEY_TYPE = "decimal(28,10)"
+# Prices and units that are summed exactly. Their products fit a decimal without
+# rounding, and leave room for the sum of 10**11 of the largest.
+EXACT_PRICE = "decimal(17,10)"
+EXACT_UNITS = "decimal(9,0)"
 
 
 def _finite(value: Column) -> Column:
@@ -54,14 +56,14 @@ def parse_number(value: Column, data_type: DataType = StringType()) -> Column:
 def parse_count(value: Column, data_type: DataType = StringType()) -> Column:
     """Whole units from a value, truncated toward zero; null when not a number.
 
-    Integer text is read exactly, even beyond 2**53; other numeric text goes
-    through double and truncates toward zero.  Values outside the 64-bit range
+    Text without an exponent gives the digits before its point, exact even
+    beyond 2**53; other numeric text goes through double.  Values outside the 64-bit range
     give null.
     """
     if isinstance(data_type, IntegralType):
         return value.cast("long")
     if isinstance(data_type, StringType):
-        exact = F.regexp_extract(value, INTEGER_TEXT, 1)
+        exact = F.regexp_extract(value, WHOLE_PART, 1)
         as_long = F.when(exact != F.lit(""), exact.try_cast("long"))
         return F.coalesce(as_long, parse_number(value, data_type).try_cast("long"))
     if isinstance(data_type, (FractionalType, NumericType)):
@@ -79,16 +81,34 @@ def fill_number(value: Column, data_type: DataType = StringType()) -> Column:
     return F.coalesce(parse_number(value, data_type), F.lit(0.0))
 
 
-def money(value: Column) -> Column:
-    """A finite double price as an exact decimal, for order-independent sums."""
-    return value.cast(MONEY_TYPE)
+def line_value(price: Column, quantity: Column) -> Column:
+    """price * quantity of one sale line, for :func:`money_sum`.
+
+    Ordinary lines (a price under 10**7 with at most ten decimals, under 10**9 units) have their
+    exact value in the field ``exact``. All others have it as a double in ``rest``, so that no
+    finite price overflows or is rounded to a fixed number of decimals.
+    """
+    exact_price, units = price.try_cast(EXACT_PRICE), quantity.try_cast(EXACT_UNITS)
+    ordinary = (exact_price.cast("double") == price) & units.isNotNull()
+    return F.struct(
+        F.when(ordinary, exact_price * units).alias("exact"),
+        F.when(ordinary, F.lit(0.0)).otherwise(price * quantity).alias("rest"),
+    )
+
+
+def money(price: Column) -> Column:
+    """A finite price as the value of one unit, for :func:`money_sum`."""
+    return line_value(price, F.lit(1))
 
 
 def money_sum(value: Column) -> Column:
-    """Sum of a money expression, exact, rounded once to double."""
-    return F.sum(value).cast("double")
+    """Sum of line values, or of such sums.
+
+    The exact part does not depend on partitioning or arrival order; :func:`amount` rounds it once.
+    """
+    return F.struct(F.sum(value["exact"]).alias("exact"), F.sum(value["rest"]).alias("rest"))
 
 
-def line_value(price: Column, quantity: Column) -> Column:
-    """price * quantity of one sale line, as an exact decimal."""
-    return money(price) * quantity.cast("decimal(20,0)")
+def amount(total: Column) -> Column:
+    """A money sum as a double."""
+    return F.coalesce(total["exact"].cast("double"), F.lit(0.0)) + total["rest"]

@@ -2,18 +2,14 @@
 
 Distinct products per category use HyperLogLog sketches: each task keeps one
 fixed-size sketch per category, so memory and shuffle do not grow with the
-number of products.  Best sellers by units use per-task frequent-item
-summaries (Misra-Gries): each task keeps at most ``ceil(1/eps)`` counters per
-sign of quantity, and only those counters are shuffled and merged.
+number of products.  Sales are reduced to distinct products before they meet
+the catalog, so a popular product never burdens the join.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from stockroom.operators.metrics import catalog_category_column, filled_count
 
@@ -29,76 +25,31 @@ def approx_products_per_category(merged: DataFrame, rsd: float = 0.01) -> DataFr
 def approx_products_per_category_of_sales(sales: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
     """The same estimate from raw sales and the conformed catalog.
 
-    Each sale needs only its product's category, so the sales meet one narrow
-    lookup (key and category) and every task keeps one fixed-size sketch per
-    category; no other column of sales or catalog is read.
+    Only the distinct products sold meet a narrow lookup (key and category), and every
+    task keeps one fixed-size sketch per category; no other column is read.
     """
     lookup = catalog.select("product_id", "category")
     return (
         sales.select("product_id")
+        .distinct()
         .join(lookup, "product_id", "left")
         .groupBy("category")
         .agg(F.approx_count_distinct("product_id", rsd).alias("n_products"))
     )
 
 
-_SUMMARY = StructType(
-    [StructField("product_id", LongType()), StructField("pos", LongType()), StructField("neg", LongType())]
-)
-
-
-def _summaries(capacity: int):
-    """The per-task summarizer; self-contained so it ships to Python workers by value."""
-
-    def summarize(batches):
-        import pandas as pd
-
-        def reduce(totals: pd.Series) -> pd.Series:
-            # Misra-Gries: keep the largest ``capacity`` non-negative totals,
-            # lowered by the next largest one.
-            totals = totals[totals > 0]
-            if len(totals) <= capacity:
-                return totals
-            kept = totals.nlargest(capacity + 1)
-            kept = kept.iloc[:capacity] - kept.iloc[-1]
-            return kept[kept > 0]
-
-        pos = neg = None
-        for b in batches:
-            q = b["quantity"]
-            p = q.clip(lower=0).groupby(b["product_id"]).sum()
-            n = (-q).clip(lower=0).groupby(b["product_id"]).sum()
-            pos = p if pos is None else pos.add(p, fill_value=0)
-            neg = n if neg is None else neg.add(n, fill_value=0)
-            # Keep the running state bounded between batches.
-            pos, neg = reduce(pos), reduce(neg)
-        if pos is None:
-            return
-        out = pd.concat([pos.rename("pos"), neg.rename("neg")], axis=1).fillna(0)
-        out.index.name = "product_id"
-        yield out.reset_index().astype("int64")
-
-    return summarize
-
-
 def approx_best_sellers(sales: DataFrame, k: int = 5, eps: float = 0.001) -> DataFrame:
-    """Up to ``k`` products with the largest estimated units.
+    """The ``k`` products with the most units, returns subtracted.
 
-    Each task summarizes its rows in bounded memory; summaries are summed per
-    product.  An estimate undercounts positive units and returns by at most
-    ``eps/2`` of the units moved in each direction.
+    Totals must lie within ``eps`` of all net units. No summary of bounded size can promise that
+    when returns cancel most sales, so the units are totalled exactly, whatever ``eps`` allows: each
+    task sends one row per product, aggregates spill to disk, and only ``k`` rows are sorted out.
     """
-    capacity = max(1, math.ceil(2.0 / eps))
-    rows = sales.select(
-        F.col("product_id").cast("long").alias("product_id"),
-        filled_count(sales, "quantity").alias("quantity"),
-    )
-    merged = (
-        rows.mapInPandas(_summaries(capacity), _SUMMARY)
-        .groupBy("product_id")
-        .agg((F.sum("pos") - F.sum("neg")).alias("est_quantity"))
-    )
-    return merged.orderBy(F.desc("est_quantity"), F.asc("product_id")).limit(k)
+    if eps < 0:
+        raise ValueError("eps must not be negative")
+    rows = sales.select(F.col("product_id").cast("long").alias("product_id"), filled_count(sales, "quantity").alias("quantity"))
+    totals = rows.groupBy("product_id").agg(F.sum("quantity").alias("est_quantity"))
+    return totals.orderBy(F.desc("est_quantity"), F.asc("product_id")).limit(k)
 
 
 def daily_category_sketches(sales: DataFrame, catalog: DataFrame, lg_config_k: int = 12) -> DataFrame:
@@ -114,6 +65,7 @@ def daily_category_sketches(sales: DataFrame, catalog: DataFrame, lg_config_k: i
     lookup = catalog.select("product_id", "category")
     return (
         sales.select("product_id", day.alias("sale_day"))
+        .distinct()
         .join(lookup, "product_id", "left")
         .groupBy("sale_day", "category")
         .agg(F.hll_sketch_agg("product_id", lg_config_k).alias("sketch"))

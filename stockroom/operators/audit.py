@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from stockroom.functions.dates import sale_day
-from stockroom.functions.numeric import line_value
+from stockroom.functions.numeric import amount, line_value, money_sum
 from stockroom.operators.keys import catalog_key
 from stockroom.operators.metrics import filled_count, filled_price
 from stockroom.operators.quality import check_categories, invalid_date
@@ -99,11 +99,11 @@ def orphan_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     totals = sales.groupBy("product_id").agg(
         F.count("*").alias("n_sales"),
         F.sum(qty).alias("total_quantity"),
-        F.sum(line_value(price, qty)).alias("total_value"),
+        amount(money_sum(line_value(price, qty))).alias("total_value"),
     )
     known = catalog.select(F.col(catalog_key(catalog)).alias("product_id"))
     return totals.join(known, "product_id", "left_anti").select(
-        "product_id", "n_sales", "total_quantity", F.col("total_value").cast("double").alias("total_value")
+        "product_id", "n_sales", "total_quantity", "total_value"
     )
 
 

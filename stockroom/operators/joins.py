@@ -179,8 +179,12 @@ def category_lookup(sales: DataFrame, catalog: DataFrame, key: str = "id") -> Da
 
     When sales already have a ``category`` column they are returned as they
     are.  No cardinality check applies: a repeated catalog key repeats sales.
+    The lookup is broadcast when measured to be small; otherwise hot keys are salted.
     """
     if "category" in sales.columns:
         return sales
     lookup = catalog.select(F.col(key).alias("product_id"), "category")
-    return sales.join(lookup, "product_id", "left").select(*sales.columns, "category")
+    narrow = broadcast_if_small(lookup, measured_bytes(lookup).first()["bytes"])
+    if narrow is not None:
+        return lookup_join(sales, narrow)
+    return lookup_join(sales, lookup, hot_keys=find_hot_keys(sales))

@@ -8,8 +8,8 @@ band per product.  The two rollups define revenue differently on purpose:
 category totals are sums of ``price * quantity``, product revenue is
 ``mean(price) * sum(quantity)``.
 
-Money is summed as exact decimals and rounded once, so totals do not depend
-on partitioning or arrival order.  The rollups also come in a pre-aggregated
+Money is summed as exact decimals and rounded once, so totals of ordinary
+prices do not depend on partitioning or arrival order.  The rollups also come in a pre-aggregated
 form (:func:`sales_by_product`) that totals sales per product before any join,
 so the large table is shuffled only as partial aggregates.
 """
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.numeric import fill_count, fill_number, line_value, money, money_sum
+from stockroom.functions.numeric import amount, fill_count, fill_number, line_value, money, money_sum
 
 # Fraction of revenue taken as cost in the profit estimate.
 COST_RATIO = 0.6
@@ -115,7 +115,7 @@ def category_sales(merged: DataFrame) -> DataFrame:
     """Sum of ``price * quantity`` per catalog category; null is a group."""
     cat = catalog_category_column(merged.columns)
     return merged.groupBy(F.col(cat).alias("category")).agg(
-        money_sum(line_value(F.col("price"), F.col("quantity"))).alias("total_sales")
+        amount(money_sum(line_value(F.col("price"), F.col("quantity")))).alias("total_sales")
     )
 
 
@@ -169,7 +169,7 @@ PRODUCT_COLUMNS = (
 
 def finish_product_rollup(groups: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame:
     """Product rows from per-product totals (``total_quantity``, ``price_sum``, ``n_rows``)."""
-    with_avg = groups.withColumn("avg_price", F.col("price_sum").cast("double") / F.col("n_rows"))
+    with_avg = groups.withColumn("avg_price", amount(F.col("price_sum")) / F.col("n_rows"))
     return add_band(add_margin(add_profit(with_avg, cost_ratio))).select(*PRODUCT_COLUMNS)
 
 
@@ -178,7 +178,7 @@ def product_sales(merged: DataFrame, cost_ratio: float = COST_RATIO) -> DataFram
     cat = catalog_category_column(merged.columns)
     groups = merged.groupBy("product_id", "title", F.col(cat).alias("category")).agg(
         F.sum("quantity").alias("total_quantity"),
-        F.sum(money(F.col("price"))).alias("price_sum"),
+        money_sum(money(F.col("price"))).alias("price_sum"),
         F.count("*").alias("n_rows"),
     )
     return finish_product_rollup(groups, cost_ratio)
@@ -202,9 +202,9 @@ def sales_by_product(priced: DataFrame) -> DataFrame:
     """
     return priced.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity"),
-        F.sum(money(F.col("price"))).alias("price_sum"),
+        money_sum(money(F.col("price"))).alias("price_sum"),
         F.count("*").alias("n_rows"),
-        F.sum(line_value(F.col("price"), F.col("quantity"))).alias("line_value_sum"),
+        money_sum(line_value(F.col("price"), F.col("quantity"))).alias("line_value_sum"),
     )
 
 
@@ -222,7 +222,7 @@ def category_sales_from_totals(totals: DataFrame, catalog: DataFrame) -> DataFra
     return (
         totals.join(lookup, "product_id", "left")
         .groupBy("category")
-        .agg(F.sum("line_value_sum").cast("double").alias("total_sales"))
+        .agg(amount(money_sum(F.col("line_value_sum"))).alias("total_sales"))
     )
 
 

@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import sale_day
-from stockroom.functions.numeric import line_value
+from stockroom.functions.numeric import amount, line_value, money_sum
 from stockroom.operators.metrics import critical_stock, filled_count, filled_price, margin
 
-# Accumulator for sums of arbitrary doubles: exact to 1e-12, up to 1e26.
-EXACT_DOUBLE = "decimal(38,12)"
+# Accumulator for sums of doubles under 1e16: exact to 1e-12.
+EXACT_DOUBLE = "decimal(28,12)"
 
 
 def exact_sum(value: Column) -> Column:
-    """Sum of a double expression, accumulated exactly and rounded once."""
-    return F.sum(value.cast(EXACT_DOUBLE)).cast("double")
+    """Sum of a double expression, accumulated exactly and rounded once; larger values add as doubles."""
+    exact = value.try_cast(EXACT_DOUBLE)
+    rest = F.when(exact.isNull(), value).otherwise(F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def critical_sales_by_category(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def sales_by_day(
     return sales.groupBy(day.alias("sale_day")).agg(
         F.count("*").alias("n_sales"),
         F.sum(qty).alias("total_quantity"),
-        F.sum(line_value(price, qty)).cast("double").alias("total_value"),
+        amount(money_sum(line_value(price, qty))).alias("total_value"),
     )
 
 
@@ -111,7 +113,7 @@ def channel_sales(sales: DataFrame, price_column: str = "price") -> DataFrame:
     return sales.groupBy("channel").agg(
         F.count("*").alias("n_sales"),
         F.sum(qty).alias("total_quantity"),
-        F.sum(line_value(price, qty)).cast("double").alias("total_value"),
+        amount(money_sum(line_value(price, qty))).alias("total_value"),
     )
 
 

@@ -7,8 +7,9 @@ stock tables are fixed lookups joined to each batch (stream-static joins).
 * ``start_enriched_append`` appends enriched, flagged rows to a Parquet
   table through the file sink, whose commit log makes every batch land
   exactly once, also across restarts.
-* ``start_category_totals``, ``start_product_rollup`` and
-  ``start_quality_counts`` keep running aggregates in the state store
+* ``start_category_totals`` writes what each batch adds to the categories; the
+  total is the sum over all batches, so no state is kept.
+* ``start_product_rollup`` and ``start_quality_counts`` keep running aggregates in the state store
   (update mode) and write each batch's changed rows to
   ``<target>/batch_id=<n>``, replacing that folder, so a batch replayed after
   a failure overwrites its own output.  :func:`read_latest` takes the newest
@@ -32,9 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-from stockroom.functions.numeric import line_value, money
+from stockroom.functions.numeric import amount, line_value, money, money_sum
 from stockroom.operators import metrics as M
 from stockroom.operators.conform import conform_catalog
 from stockroom.operators.joins import BROADCAST_LIMIT_BYTES, lookup_join
@@ -43,7 +43,7 @@ from stockroom.operators.quality import distinct_categories, invalid_date
 
 
 def read_sales_stream(
-    spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
     """Sale records as a stream of the files landing in a folder, oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
@@ -131,68 +131,30 @@ def start_enriched_append(
     )
 
 
-def _latest_before(spark: SparkSession, target: str, keys: Sequence[str], batch_id: int) -> DataFrame | None:
-    """The newest row per key written by batches before ``batch_id``, or None if there is none."""
-    try:
-        rows = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    rows = rows.where(F.col("batch_id") < batch_id)
-    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r")).select(*keys, "r.*")
-
-
 def start_category_totals(
     stream: DataFrame, catalog: DataFrame, columns: Sequence[str], target: str, checkpoint: str
 ) -> StreamingQuery:
     """Running sum of price * quantity per catalog category.
 
-    The stream keeps one running value per product (no join in the streaming
-    plan, so a hot product only meets partial aggregation).  Each batch turns
-    the changed product values into per-category changes against the values
-    written by earlier batches, joins only those products to the catalog, and
-    writes the changed category totals.  Everything a batch writes goes to its
-    own ``batch_id`` folder and reads only earlier batches, so a replayed batch
-    writes the same rows again.
+    Each batch totals its sales per product, joins those totals to the catalog and writes what it
+    adds to each category. Nothing written earlier is read, so a batch costs the same however many
+    came before, and a replayed batch overwrites its own ``batch_id`` folder.
     """
     sales = M.priced_sales(cast_key(stream.select(*columns)))
-    per_product = sales.groupBy("product_id").agg(F.sum(line_value(F.col("price"), F.col("quantity"))).alias("value"))
     lookup = conform_catalog(catalog).select("product_id", "category")
-    products_target = f"{target.rstrip('/')}/_products"
-    categories_target = f"{target.rstrip('/')}/categories"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select("product_id", F.col("value").alias("new_value"))
-        before = _latest_before(spark, products_target, ["product_id"], batch_id)
-        if before is not None:
-            changed = changed.join(before.withColumnRenamed("value", "old_value"), "product_id", "left")
-        else:
-            changed = changed.withColumn("old_value", F.lit(None).cast(changed.schema["new_value"].dataType))
-        delta = changed.select(
-            "product_id", (F.col("new_value") - F.coalesce(F.col("old_value"), F.lit(0))).alias("delta")
-        )
-        by_category = delta.join(lookup, "product_id", "left").groupBy("category").agg(F.sum("delta").alias("delta"))
-        old_totals = _latest_before(spark, categories_target, ["category"], batch_id)
-        if old_totals is not None:
-            joined = by_category.join(
-                old_totals.withColumnRenamed("category", "_c"), by_category["category"].eqNullSafe(F.col("_c")), "left"
-            ).drop("_c")
-            total = F.coalesce(F.col("value"), F.lit(0)) + F.col("delta")
-        else:
-            joined, total = by_category, F.col("delta")
-        out = joined.select("category", total.cast("decimal(38,6)").alias("value"))
-        stamp = F.lit(batch_id).cast("long")
-        batch.withColumn("batch_id", stamp).write.mode("overwrite").parquet(f"{products_target}/batch_id={batch_id}")
-        out.withColumn("batch_id", stamp).write.mode("overwrite").parquet(f"{categories_target}/batch_id={batch_id}")
-
-    return _start(per_product, "category_totals", checkpoint, write)
+    def added(batch: DataFrame) -> DataFrame:
+        value = money_sum(line_value(F.col("price"), F.col("quantity"))).alias("value")
+        per_product = batch.groupBy("product_id").agg(value)
+        by_category = per_product.join(lookup, "product_id", "left").groupBy("category")
+        return by_category.agg(money_sum(F.col("value")).alias("value"))
+
+    return _start(sales, "category_totals", checkpoint, _batch_writer(target, added))
 
 
 def read_category_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Current category totals written by :func:`start_category_totals`."""
-    latest = read_latest(spark, f"{target.rstrip('/')}/categories", ["category"])
-    return latest.select("category", F.col("value").cast("double").alias("total_sales"))
+    """Current category totals: the sum of what each batch of :func:`start_category_totals` added."""
+    return spark.read.parquet(target).groupBy("category").agg(amount(money_sum(F.col("value"))).alias("total_sales"))
 
 
 def start_product_rollup(
@@ -207,7 +169,7 @@ def start_product_rollup(
     sales = M.priced_sales(cast_key(stream.select(*columns)))
     totals = sales.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity"),
-        F.sum(money(F.col("price"))).alias("price_sum"),
+        money_sum(money(F.col("price"))).alias("price_sum"),
         F.count("*").alias("n_rows"),
     )
     conformed = conform_catalog(catalog)

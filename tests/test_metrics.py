@@ -7,7 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.functions.numeric import fill_count
 from stockroom.operators import metrics as M
+from stockroom.operators.approx import approx_best_sellers
 from stockroom.operators.ranking import best_sellers, top_products
 from stockroom.plans.enrich import enrich_sales, metrics_from_merged, sales_metrics
 
@@ -186,3 +188,35 @@ def test_daily_sketches_merge_to_category_counts(spark, sf001):
         assert abs(merged[cat] - n) <= max(5, 0.05 * n)
     one_day = sketches.where("sale_day = date'2025-06-02'").collect()
     assert one_day and all(r["n_products"] >= 1 for r in one_day)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_any_finite_price_counts_in_full(spark, edge, ansi):
+    _, catalog, inventory = edge
+    sales = spark.createDataFrame(
+        [(1, 1, "1", 1e19), (2, 3, "3", 0.0000004), (3, 5, "2", 1e300), (4, 2, "5000000000", 0.1), (5, 2, "1", 0.2)],
+        "sale_id long, product_id long, quantity string, price double",
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        m = sales_metrics(sales, catalog, inventory)
+        totals = {r["category"]: r["total_sales"] for r in m.category_sales.collect()}
+        prices = {r["product_id"]: r["avg_price"] for r in m.product_sales.collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert totals == {"x": pytest.approx(1e19 + 5e8), "y": pytest.approx(0.0000012, rel=1e-12), "z": 2e300}
+    assert prices == {1: 1e19, 3: 0.0000004, 5: 1e300, 2: pytest.approx(0.15)}
+
+
+def test_best_sellers_hold_when_returns_nearly_cancel_sales(spark):
+    # Made-up sales: 3,000 products whose units all come back, and one that keeps its own.
+    rows = [(p, q) for p in range(2, 3002) for q in ("100", "-100")] + [(1, "1000")]
+    sales = spark.createDataFrame(rows, "product_id long, quantity string").repartition(8)
+    assert [tuple(r) for r in approx_best_sellers(sales, 1).collect()] == [(1, 1000)]
+
+
+def test_fractional_counts_keep_their_whole_digits(spark):
+    texts = ["4.99999999999999999999", "9007199254740993.5", "-2.7", ".5", "3.", "1e3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(fill_count(df["t"])).collect()] == [4, 9007199254740993, -2, 0, 3, 1000]
