@@ -356,7 +356,7 @@ def daily_category_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:
-    """Estimated top ``k`` products by units, from per-task bounded summaries."""
+    """Top ``k`` products by units, from exact totals."""
     return A.approx_best_sellers(_sales(spark, folder), k, eps)
 
 
