@@ -124,8 +124,9 @@ FROM sale_records GROUP BY 1
 
 STOCK_COVER_DAYS_SQL = f"""
 WITH d AS (
-  SELECT product_id, {sale_day('sale_date')} AS sale_day, {filled_count_text('quantity')} AS quantity FROM sale_records
-), e AS (SELECT max(sale_day) AS as_of FROM d),
+  SELECT product_id, {sale_day('sale_date')} AS sale_day, {filled_count_text('quantity')} AS quantity,
+    CAST(loaded_at AS DATE) AS arrived FROM sale_records
+), e AS (SELECT max(sale_day) FILTER (WHERE sale_day <= arrived) AS as_of FROM d),
 u AS (
   SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units_in_window FROM d, e
   WHERE sale_day <= as_of AND sale_day > as_of - INTERVAL 28 DAY GROUP BY 1

@@ -118,8 +118,13 @@ def channel_sales(sales: DataFrame, price_column: str = "price") -> DataFrame:
 
 
 def latest_sale_day(sales: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
-    """One row: the latest valid calendar day of sale."""
+    """One row: the latest valid calendar day of sale.
+
+    A day after the row itself arrived (``loaded_at``) is a typing error and does not count.
+    """
     day = sale_day(F.col("sale_date"), sales.schema["sale_date"].dataType, date_formats)
+    if "loaded_at" in sales.columns:
+        day = F.when(day <= F.col("loaded_at").cast("date"), day)
     return sales.agg(F.max(day).alias("as_of"))
 
 

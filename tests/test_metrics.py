@@ -11,6 +11,7 @@ from stockroom.functions.numeric import fill_count
 from stockroom.operators import metrics as M
 from stockroom.operators.approx import approx_best_sellers
 from stockroom.operators.ranking import best_sellers, top_products
+from stockroom.operators.rollups import stock_cover_days
 from stockroom.plans.enrich import enrich_sales, metrics_from_merged, sales_metrics
 
 # The published sample run: (product_id, category, quantity, price, stock, minimum).
@@ -220,3 +221,12 @@ def test_fractional_counts_keep_their_whole_digits(spark):
     texts = ["4.99999999999999999999", "9007199254740993.5", "-2.7", ".5", "3.", "1e3"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r[0] for r in df.orderBy("i").select(fill_count(df["t"])).collect()] == [4, 9007199254740993, -2, 0, 3, 1000]
+
+
+def test_a_sale_dated_after_its_arrival_does_not_move_the_cover_window(spark):
+    sales = spark.sql(
+        "select * from values (1L, '2025-03-01', '28', timestamp'2025-03-02 08:00:00'),"
+        " (1L, '9999-12-31', '5', timestamp'2025-03-02 08:00:00') as t(product_id, sale_date, quantity, loaded_at)"
+    )
+    stock = spark.createDataFrame([(1, 10.0)], "product_id long, current_stock double")
+    assert stock_cover_days(sales, stock).first()["cover_days"] == 10.0
