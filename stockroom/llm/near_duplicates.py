@@ -85,14 +85,14 @@ def borders(segments: int) -> np.ndarray:
 def signatures(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     """Hashes of the set's segments in all its bands, and how many of them it can spare.
 
-    Sets of up to three members link with equal ones only and have none. Empty segments are left
+    Sets of up to two members link with equal ones only and have none. Empty segments are left
     out unless the set needs them.
     """
     size = len(hashes)
     low, segments = bands()
     out, spare = [], 1 << 15
     band = int(np.searchsorted(low, size, "right")) - 1
-    while size > 3 and low[band] <= size * 4 // 3:
+    while size > 2 and low[band] <= size * 4 // 3:
         partner = min(int(low[band + 1]) - 1, size * 4 // 3)
         needed = (size + partner) // 7 + 1
         count = segments[band]
@@ -156,7 +156,7 @@ def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
                 signs, keys, spares = [], [], []
                 for hashes in shingle_sets(whole.column("text").slice(first, 1 << 16)):
                     key = set_key(hashes)
-                    if len(hashes) > 3 and key not in done:
+                    if len(hashes) > 2 and key not in done:
                         done.add(key)
                         sign, spare = signatures(hashes)
                         signs.append(sign)
@@ -395,7 +395,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     buckets = max(partitions, -(-total // TASK_SIGNATURES))
     found = cut_lineage(signature_blocks(docs, buckets).groupBy("bucket").applyInArrow(match_bucket, "a long, b long, spare int"))
 
-    sketches = described.where("n_shingles > 3").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sketches = described.where("n_shingles > 2").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     pairs = settled(alike(found.where("spare < 0").select("a", "b").distinct(), sketches))
     costly = found.where("spare >= 0").select(F.col("b").alias("key"), "spare")
     bound = cut_lineage(costly.groupBy("key").agg(F.count("*").alias("n"), F.min("spare").alias("spare")).where("n > spare").select("key"))

@@ -36,6 +36,8 @@ def rows() -> list[tuple]:
         out.append((200 + i, " ".join(copy), "en", "x"))
     odd = [None, "", "   ", "one", "ÉÀ ß 日本語 😀", "a b  c\n\n d <|endoftext|> it's", sentence(rng, 20_000), "same same same"]
     out += [(300 + i, t, None, None) for i, t in enumerate(odd)]
+    short = [f"s{i}" for i in range(8)]  # three shingles, and the same with a fourth
+    out += [(400, " ".join(short[:7]), None, None), (401, " ".join(short), None, None)]
     return [*out, out[0], out[-1]]
 
 
