@@ -90,7 +90,7 @@ def signatures(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     """
     size = len(hashes)
     low, segments = bands()
-    out, spare = [], 1 << 15
+    out, spares = [], []
     band = int(np.searchsorted(low, size, "right")) - 1
     while size > 2 and low[band] <= size * 4 // 3:
         partner = min(int(low[band + 1]) - 1, size * 4 // 3)
@@ -103,9 +103,9 @@ def signatures(hashes: np.ndarray) -> tuple[np.ndarray, int]:
         if filled.sum() >= needed:
             each = each[filled]
         out.append(each)
-        spare = min(spare, len(each) - needed)
+        spares.append(len(each) - needed)
         band += 1
-    return (np.concatenate(out) if out else hashes[:0]), spare
+    return (np.concatenate(out) if out else hashes[:0]), min(spares, default=0)
 
 
 def sketch(hashes: np.ndarray) -> bytes:
@@ -171,7 +171,7 @@ def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
                 short = (sign >> U64(24))[order].view(np.uint8).reshape(-1, 8)[:, :5]
                 owner, bucket = owner[order], bucket[order]
                 ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
-                heads = np.array(keys, U64), np.array(spares, np.int16)
+                heads = np.array(keys, U64), np.array(spares, np.int32)
                 rows = []
                 for a, b in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
                     sets, place = np.unique(owner[a:b], return_inverse=True)
@@ -191,7 +191,7 @@ def match_bucket(table: pa.Table) -> pa.Table:
         place = np.frombuffer(place, np.uint16)
         signs.append(wide.view(U64).ravel())
         keys.append(np.frombuffer(key, np.int64)[place])
-        spares.append(np.frombuffer(spare, np.int16)[place])
+        spares.append(np.frombuffer(spare, np.int32)[place])
     sign, key, spare = np.concatenate(signs), np.concatenate(keys), np.concatenate(spares)
     order = np.argsort(sign)
     sign = sign[order]

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, repeated_spans, secrets, token_counts, toxicity
@@ -251,3 +252,10 @@ def test_sketches_never_rule_out_links():
         near, far = near_duplicates.sketch_differences([near_duplicates.sketch(x)] * 2, [near_duplicates.sketch(cut), near_duplicates.sketch(other)])
         assert near == n - len(cut)
         assert 7 * far > 2 * n
+
+
+def test_signatures_of_a_very_long_text(spark):
+    text = " ".join(map(str, range(500_004)))
+    blocks = near_duplicates.signature_blocks(spark.createDataFrame([(text,)], "text string"), 4).collect()
+    assert {np.frombuffer(b["spares"], np.int32).item() for b in blocks} == {near_duplicates.signatures(next(near_duplicates.shingle_sets(pa.array([text]))))[1]}
+    assert np.frombuffer(blocks[0]["spares"], np.int32).item() >= 1 << 15
