@@ -21,10 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    kept = near_duplicates.link_documents(docs).where("component_id = doc_id or doc_id is null").select("doc_id").distinct()
-    kept = kept.withColumnRenamed("doc_id", "kept_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near copies, and of repeated rows one.
+
+    Documents without an id come last in their group. Rows that share an id are told apart by text.
+    """
+    linked = near_duplicates.link_texts(docs)
+    alone = F.when(F.col("root").isNull(), F.struct("doc_id", "text_key")).alias("alone")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
+    kept = linked.groupBy("root", alone).agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_key"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

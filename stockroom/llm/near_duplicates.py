@@ -131,7 +131,7 @@ def sketch_differences(x: list[bytes], y: list[bytes]) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, the set's key (0 for an empty set) and its sketch, for every document.
+    """doc_id, a hash of the text, n_shingles, the set's key (0 for an empty set) and its sketch, for every document.
 
     The sketch counts the members in equal parts of the hash range.
     """
@@ -140,9 +140,9 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = [(len(s), set_key(s), sketch(s)) for s in shingle_sets(batch.column("text"))]
             sizes, keys = np.array([x[:2] for x in found], U64).reshape(-1, 2).T
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes.astype(np.int64)), as_long(keys.copy()), pa.array([x[2] for x in found], pa.binary())], names=["doc_id", "n_shingles", "key", "sketch"])
+            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), batch.column("text_key"), pa.array(sizes.astype(np.int64)), as_long(keys.copy()), pa.array([x[2] for x in found], pa.binary())], names=["doc_id", "text_key", "n_shingles", "key", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long, sketch binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(run, "doc_id long, text_key long, n_shingles long, key long, sketch binary")
 
 
 def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
@@ -269,10 +269,13 @@ def connected(edges: DataFrame) -> DataFrame:
 def load_sets(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFrame:
     """The whole shingle set of one document for each key, as (key, members, sketch).
 
-    Where rows repeat a doc_id, keys may repeat and others may join them, which does no harm.
+    Where rows repeat a doc_id, keys may repeat and others may join them, which does no harm. Sets that
+    only documents without an id have are found by their texts.
     """
-    chosen = described.join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    ids = small(cut_lineage(chosen.select("doc_id").distinct()))
+    chosen = described.join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
+    chosen = cut_lineage(chosen)
+    ids = small(chosen.select("doc_id").where("doc_id is not null").distinct())
+    nameless = small(chosen.where("doc_id is null").select("text_key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,6 +285,9 @@ def load_sets(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFra
                 yield pa.record_batch([as_long(np.array([set_key(s) for s in sets], U64)), members, pa.array([sketch(s) for s in sets], pa.binary())], names=["key", "members", "sketch"])
 
     texts = docs.join(ids, "doc_id", "left_semi").select("text")
+    if not nameless.isEmpty():
+        unnamed = docs.where("doc_id is null").select("text", F.xxhash64("text").alias("text_key"))
+        texts = texts.unionByName(unnamed.join(nameless, "text_key", "left_semi").select("text").distinct())
     return settled(texts.mapInArrow(run, "key long, members array<long>, sketch binary"))
 
 
@@ -389,6 +395,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     smallest doc_id. A null text or one without words has no shingles and links with nothing.
     Repeated rows each get a result.
     """
+    return link_texts(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def link_texts(docs: DataFrame) -> DataFrame:
+    """The same with ``text_key``, the text's hash, and ``root``, which tells components apart even
+    where no document has an id; it is null for texts without shingles."""
     described = settled(describe_sets(docs))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
@@ -408,5 +420,5 @@ def link_documents(docs: DataFrame) -> DataFrame:
     roots = connected(edges).withColumnRenamed("node", "key")
     smallest = described.where("key != 0").groupBy("key").agg(F.min("doc_id").alias("low")).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     named = smallest.groupBy("root").agg(F.min("low").alias("component_id"))
-    component = smallest.join(named, "root").select("key", "component_id")
-    return described.join(component, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    component = smallest.join(named, "root").select("key", "root", "component_id")
+    return described.join(component, "key", "left").select("doc_id", "text_key", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, repeated_spans, secrets, token_counts, toxicity
 
 SPACE_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -259,3 +260,15 @@ def test_signatures_of_a_very_long_text(spark):
     blocks = near_duplicates.signature_blocks(spark.createDataFrame([(text,)], "text string"), 4).collect()
     assert {np.frombuffer(b["spares"], np.int32).item() for b in blocks} == {near_duplicates.signatures(next(near_duplicates.shingle_sets(pa.array([text]))))[1]}
     assert np.frombuffer(blocks[0]["spares"], np.int32).item() >= 1 << 15
+
+
+def test_one_of_near_copies_is_kept_whatever_the_ids(spark):
+    # Ids are null or repeated; texts named "near" differ from "base" in their last word.
+    base, other, third, fourth = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    near = {t: f"{t} more" for t in (base, other, third)}
+    kept = [(1, base), (1, other), (None, fourth), (None, None), (None, ""), (2, ""), (2, None)]
+    rows = [*kept, *kept, (5, near[base]), (None, near[other]), (None, third), (None, near[third])]
+    got = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    rest = [tuple(r) for r in got if (r["text"] or "")[:2] != "c0"]
+    assert sorted(rest, key=str) == sorted(kept, key=str)
+    assert len(got) == len(kept) + 1
