@@ -36,8 +36,8 @@ SECRET_NAMES = "password passwd pwd secret token api_key apikey access_key auth
 HARMLESS_NAMES = "sha sha1 sha256 md5 commit digest checksum isbn uuid version example card phone"
 
 CANDIDATE = re.compile(
-    r"(?P<name>[A-Za-z_\-]{3,30})\s{0,2}[=:]\s{0,2}[\"']?(?P<value>[A-Za-z0-9_+/=.\-]{8,500})"
-    r"|(?<![A-Za-z0-9_+/=.\-])(?P<bare>(?=[A-Za-z_+/=.\-]{0,40}[0-9])[A-Za-z0-9_+/=.\-]{16,500})"
+    r"(?P<name>[A-Za-z_\-]{3,30})[\"']?\s{0,2}[=:]\s{0,2}[\"']?(?P<value>[A-Za-z0-9_+/=.\-]{8,})"
+    r"|(?<![A-Za-z0-9_+/=.\-])(?P<bare>(?=[A-Za-z_+/=.\-]{0,40}[0-9])[A-Za-z0-9_+/=.\-]{16,})"
 )
 #: Forms that are certain: keys of known issuers, and hexadecimal values of telling names.
 ISSUED = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{20,}")

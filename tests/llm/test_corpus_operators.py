@@ -272,3 +272,13 @@ def test_one_of_near_copies_is_kept_whatever_the_ids(spark):
     rest = [tuple(r) for r in got if (r["text"] or "")[:2] != "c0"]
     assert sorted(rest, key=str) == sorted(kept, key=str)
     assert len(got) == len(kept) + 1
+
+
+def test_long_secrets_and_json_passwords_are_redacted_whole(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(9)
+    some = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    rows = [(i, f"note password={some(20)} and card 4{rng.randrange(10**15):015d} end") for i in range(40)]
+    rows += [(50, f"token={some(2000)} end"), (51, f'{{"password": "{some(12)}"}}')]
+    texts = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (texts[50], texts[51]) == ("token=[secret] end", '{"password": "[secret]"}')
