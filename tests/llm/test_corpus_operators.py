@@ -282,3 +282,18 @@ def test_long_secrets_and_json_passwords_are_redacted_whole(spark):
     rows += [(50, f"token={some(2000)} end"), (51, f'{{"password": "{some(12)}"}}')]
     texts = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (texts[50], texts[51]) == ("token=[secret] end", '{"password": "[secret]"}')
+
+
+def test_classes_are_learned_for_all_but_rare_words(spark, monkeypatch):
+    # Far more words than are exchanged one by one, in topics that their endings do not tell apart.
+    rng = random.Random(10)
+    topics = [[f"{t}{i}ing" for i in range(1000)] for t in "abcd"]
+    rows = [(i, " ".join(rng.choice(topics[i % 4]) for _ in range(100))) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = lambda: {r["doc_id"]: (r["score"], r["score"] - r["base_score"]) for r in class_model.score_texts(docs, docs.where("doc_id < 700")).collect()}
+    whole = scores()
+    gains = [whole[i][1] for i in range(700, 800)]
+    assert sum(gains) / len(gains) > 40, sum(gains) / len(gains)
+    monkeypatch.setattr(class_model, "PART", 1500)
+    parts = scores()
+    assert all(parts[i][0] == pytest.approx(whole[i][0]) for i in whole)
