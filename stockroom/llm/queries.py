@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, repeated_spans, secrets, token_counts, toxicity
+from stockroom.llm import class_model, decontamination, fingerprints, language_id, near_duplicates, packing, prefix_trie, repeated_spans, secrets, token_counts, tokenizer_alignment, toxicity, vector_search
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,18 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     removed = repeated_spans.remove_repeats(documents(spark, folder))
     total = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
     return removed.select("doc_id", "n_bytes", total.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, with corpus-wide counts of linked pairs."""
+    return tokenizer_alignment.align_documents(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return vector_search.largest_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, with what storing shared openings once would save."""
+    return prefix_trie.shared_openings(spark.read.parquet(f"{folder}/conversations.parquet"))
