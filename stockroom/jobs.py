@@ -19,15 +19,19 @@ from stockroom.functions.numeric import fill_count, fill_number
 from stockroom.operators import approx as A
 from stockroom.operators import audit as U
 from stockroom.operators import conform as C
+from stockroom.operators import history as H
 from stockroom.operators import joins as J
 from stockroom.operators import keys as K
 from stockroom.operators import metrics as M
 from stockroom.operators import quality as Q
 from stockroom.operators import ranking as R
+from stockroom.operators import replenishment as RE
 from stockroom.operators import rollups as RU
 from stockroom.operators.upsert import create_store, merge_into_store, read_store
+from stockroom.plans import backfill as B
 from stockroom.plans import daily_job as D
 from stockroom.plans.enrich import enrich_sales as _enrich, sales_metrics as _metrics
+from stockroom.plans.quarantine import publish_without_flagged
 from stockroom.plans.report import report_lines, write_report
 from stockroom.session import work_folder
 from stockroom.sources import csv as CSV
@@ -313,6 +317,25 @@ def stock_cover_days(spark: SparkSession, folder: str, window_days: int = 28) ->
     return RU.stock_cover_days(_sales(spark, folder), _inventory(spark, folder), window_days)
 
 
+def reorder_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Products below their minimum stock that still sell, with a quantity to reorder."""
+    i = read_inputs(spark, folder)
+    return RE.reorder_list(i.sales, i.inventory, i.catalog)
+
+
+def idle_stock(spark: SparkSession, folder: str, idle_days: int = 90) -> DataFrame:
+    """Products on hand that have not sold lately or ever, with the value they tie up."""
+    i = read_inputs(spark, folder)
+    return RE.idle_stock(i.sales, i.inventory, i.catalog, idle_days)
+
+
+def backfill_category_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every past run date's category totals under that date, and read them back."""
+    out = work_folder(spark, "category_history")
+    B.write_history(B.category_history(_sales(spark, folder), _catalog(spark, folder)), out)
+    return B.read_history(spark, out)
+
+
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Products sold but missing from the catalog, with their sales volume."""
     return U.orphan_sales(_sales(spark, folder), _catalog(spark, folder))
@@ -338,8 +361,9 @@ def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     flagged = U.sale_flags(_sales(spark, folder), _catalog(spark, folder))
     out = work_folder(spark, "sale_quarantine")
     flagged.write.mode("overwrite").partitionBy("ok").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("sale_id", "product_id", "reasons", F.col("ok").cast("boolean").alias("ok"))
+    # With the schema given, a table without rows can be read back too.
+    back = spark.read.schema(flagged.schema).parquet(out)
+    return back.select("sale_id", "product_id", "reasons", "ok")
 
 
 def approx_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,6 +410,16 @@ def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_store(spark, store)
 
 
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each product's title, price and category with their validity times."""
+    return H.catalog_versions(parse_catalog_feed(_feed(spark, folder)))
+
+
+def list_price_realization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: what customers paid against the list price in force on the day of sale."""
+    return H.list_price_realization(_sales(spark, folder), _catalog(spark, folder), catalog_history(spark, folder))
+
+
 # ------------------------------------------------------------ sinks and the daily job
 
 
@@ -405,18 +439,8 @@ def csv_export(spark: SparkSession, folder: str, run_date: str | None = None) ->
     m = _all_metrics(spark, folder)
     categories = m.category_sales.orderBy(F.asc_nulls_last("category"))
     CSV.write_csv(categories, S.snapshot_path(root, "ventas_categoria", run_date))
-    product_path = S.snapshot_path(root, "ventas_producto", run_date)
-    CSV.write_csv(m.product_sales.orderBy(*R.best_seller_order()), product_path, single_file=False)
-    types = {
-        "product_id": "bigint",
-        "total_quantity": "bigint",
-        "avg_price": "double",
-        "estimated_revenue": "double",
-        "estimated_cost": "double",
-        "estimated_profit": "double",
-        "profit_margin": "double",
-    }
-    return CSV.read_csv(spark, product_path, types, multi_line=True, null_tokens=False).select(*M.PRODUCT_COLUMNS)
+    CSV.write_csv(m.product_sales.orderBy(*R.best_seller_order()), D.output_path(root, "ventas_producto", run_date), single_file=False)
+    return D.read_product_sales(spark, root, run_date)
 
 
 def sales_report(spark: SparkSession, folder: str, run_date: str | None = None, k: int = 5) -> DataFrame:
@@ -474,6 +498,13 @@ def daily_sales_job(spark: SparkSession, folder: str, run_date: str | None = Non
     return run.gate(spark)
 
 
+def quarantine_and_publish(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """Set flagged input rows apart, publish the day's results from the rest, and read the product rollup back."""
+    run_date, root = run_date or today(), work_folder(spark, "quarantine_and_publish")
+    publish_without_flagged(read_inputs(spark, folder), root, run_date)
+    return D.read_product_sales(spark, root, run_date)
+
+
 def daily_job_restart(
     spark: SparkSession, folder: str, run_date: str | None = None, stop_after: str = "snapshots_written"
 ) -> DataFrame:

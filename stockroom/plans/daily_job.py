@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from stockroom.operators.metrics import run_summary
+from stockroom.operators.metrics import PRODUCT_COLUMNS
 from stockroom.operators.quality import QualityGateError, quality_gate, require_columns, run_gate
 from stockroom.operators.ranking import best_seller_order, top_products
 from stockroom.plans.enrich import sales_metrics
 from stockroom.plans.report import report_lines, write_report
-from stockroom.sources.csv import write_csv
+from stockroom.sources.csv import read_csv, write_csv
+from stockroom.sources.http import fetch_all_pages
 from stockroom.sources.sinks import is_complete, read_snapshot, reopen_text, snapshot_path, write_snapshot
 from stockroom.sources.tables import ShopInputs
 
@@ -110,8 +111,12 @@ def daily_sales_job(
     run_date: str,
     k: int = 5,
     on_stage: Callable[[str], None] | None = None,
+    repair: Callable[[ShopInputs], ShopInputs] | None = None,
 ) -> DailyRun:
-    """Run the daily batch for one date; raises QualityGateError when the gate fails."""
+    """Run the daily batch for one date; raises QualityGateError when the gate fails.
+
+    ``repair`` may change the inputs between their snapshots and the gate.
+    """
     spark = inputs.sales.sparkSession
     notify = on_stage or (lambda stage: None)
     require_columns(inputs.sales, inputs.catalog, inputs.inventory)
@@ -121,6 +126,8 @@ def daily_sales_job(
     raw = snapshot_inputs(inputs, root, run_date, profile)
     notify("snapshots_written")
     log.info("daily run %s received %s", run_date, profile)
+    if repair is not None:
+        raw = repair(raw)
 
     try:
         gate_rows = run_gate(quality_gate(raw.catalog, raw.inventory, raw.sales))
@@ -131,7 +138,7 @@ def daily_sales_job(
 
     # The report comes last and marks a finished run, so an earlier run's must not stand beside new tables.
     reopen_text(spark, output_path(root, "report", run_date))
-    metrics = sales_metrics(raw.sales, raw.catalog, raw.inventory, check=False)
+    metrics = sales_metrics(raw.sales, raw.catalog, raw.inventory, check=False, keep_totals=True)
     write_snapshot(metrics.merged, root, "merged", run_date)
     notify("merged_written")
 
@@ -143,9 +150,7 @@ def daily_sales_job(
     )
     notify("rollups_written")
 
-    merged = read_snapshot(spark, root, "merged", run_date)
-    summary = run_summary(merged)
-    lines = report_lines(summary, top_products(metrics.product_sales, k), run_date, k)
+    lines = report_lines(metrics.summary, top_products(metrics.product_sales, k), run_date, k)
     write_report(lines, output_path(root, "report", run_date))
     notify("report_written")
     log.info("daily run %s published", run_date)
@@ -161,6 +166,42 @@ def run_daily(inputs: ShopInputs, root: str, run_date: str, **kwargs) -> DailyRu
         return DailyRun(run_date, failure.gate_rows, False, getattr(failure, "profile", None))
 
 
+PRODUCT_TYPES = {
+    "product_id": "bigint",
+    "total_quantity": "bigint",
+    "avg_price": "double",
+    "estimated_revenue": "double",
+    "estimated_cost": "double",
+    "estimated_profit": "double",
+    "profit_margin": "double",
+}
+
+
+def run_from_sources(
+    pages: DataFrame, sales_csv: str, inventory_csv: str, root: str, run_date: str, timeout: float = 30.0, **options
+) -> DailyRun:
+    """Run the daily batch from product-API pages and two CSV files.
+
+    ``pages`` lists the API's pages (``fetch_id``, ``source_url``). A page that cannot be fetched or read
+    stops the run with its name before anything is written for the date. Sales need no category of
+    their own; the catalog's counts.
+    """
+    spark = pages.sparkSession
+    catalog = fetch_all_pages(pages, timeout).select("id", "title", "price", "category")
+    inputs = ShopInputs(
+        catalog=catalog,
+        sales=read_csv(spark, sales_csv),
+        inventory=read_csv(spark, inventory_csv, {"product_id": "bigint", "current_stock": "double", "min_stock": "bigint"}),
+    )
+    return daily_sales_job(inputs, root, run_date, **options)
+
+
+def read_product_sales(spark: SparkSession, root: str, run_date: str) -> DataFrame:
+    """The product rollup that a run published for a date."""
+    path = output_path(root, "ventas_producto", run_date)
+    return read_csv(spark, path, PRODUCT_TYPES, multi_line=True, null_tokens=False).select(*PRODUCT_COLUMNS)
+
+
 def run_outputs(spark: SparkSession, root: str, run_date: str) -> DataFrame:
     """One row per output of a date: rows as read back, and whether it is complete."""
     rows = []
@@ -210,7 +251,9 @@ __all__ = [
     "DailyRun",
     "StopRequested",
     "daily_sales_job",
+    "read_product_sales",
     "restart_after_stop",
+    "run_from_sources",
     "run_daily",
     "run_outputs",
     "snapshot_inputs",

@@ -22,6 +22,7 @@ from stockroom.operators.joins import (
 )
 from stockroom.operators.keys import cast_key, key_violation_counts, validate_lookup_inputs
 from stockroom.operators.ranking import best_sellers
+from stockroom.session import cut_lineage
 
 
 def enrich_sales(
@@ -84,8 +85,9 @@ def price_source(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) ->
 class SalesMetrics:
     """The result tables of a run; merged sales are planned on first use."""
 
-    def __init__(self, merged, category_sales: DataFrame, product_sales: DataFrame):
+    def __init__(self, merged, category_sales: DataFrame, product_sales: DataFrame, summary: DataFrame | None = None):
         self._merged = merged
+        self._summary = summary
         self.category_sales = category_sales
         self.product_sales = product_sales
 
@@ -95,6 +97,11 @@ class SalesMetrics:
             self._merged = self._merged()
         return self._merged
 
+    @property
+    def summary(self) -> DataFrame:
+        """Merged rows and category groups."""
+        return self._summary if self._summary is not None else M.run_summary(self.merged)
+
     def best_sellers(self) -> DataFrame:
         return best_sellers(self.product_sales)
 
@@ -110,12 +117,14 @@ def sales_metrics(
     inventory: DataFrame,
     cost_ratio: float = M.COST_RATIO,
     check: bool = True,
+    keep_totals: bool = False,
 ) -> SalesMetrics:
     """Merged sales, category totals and product rollup of raw inputs.
 
     ``merged`` is planned through the joins; when the price comes from the
     sales, the rollups come from per-product totals joined to the catalog
-    only, which gives the same rows.
+    only, which gives the same rows.  With ``keep_totals`` those totals are
+    written once, for runs that need more than one of the rollups.
     """
     if check:
         validate_lookup_inputs(sales, conform_catalog(catalog), inventory)
@@ -123,8 +132,11 @@ def sales_metrics(
         return metrics_from_merged(M.merged_sales(enrich_sales(sales, catalog, inventory, check=False)), cost_ratio)
     conformed = conform_catalog(catalog)
     totals = M.sales_by_product(M.priced_sales(cast_key(sales)))
+    if keep_totals:
+        totals = cut_lineage(totals)
     return SalesMetrics(
         lambda: M.merged_sales(enrich_sales(sales, catalog, inventory, check=False)),
         M.category_sales_from_totals(totals, conformed),
         M.product_rollup_from_totals(totals, conformed, cost_ratio),
+        M.summary_from_totals(totals, conformed),
     )

@@ -9,15 +9,21 @@ statuses become rows too; only unreachable hosts fail the task, which Spark
 then retries.  ``file://`` URLs work as well, for landed copies.
 
 The URL list is sent with the read options; the bodies never pass through the
-driver.
+driver.  A catalog of many pages is better listed in a table:
+:func:`fetch_all_pages` fetches it where its rows lie, and gives either the
+whole catalog or an error that names the page at fault.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockroom.session import work_folder
+from stockroom.sources.feed import holds_products, is_json_array, one_line, parse_catalog_feed, succeeded
 
 RESPONSE_SCHEMA = (
     "fetch_id bigint, source_url string, fetched_at timestamp_ntz, status int, content_type string, body string"
@@ -88,8 +94,66 @@ def fetch_responses(
     )
 
 
+class PageError(RuntimeError):
+    """A page of the product API that could not be fetched or read; names the page."""
+
+
+def fetch_pages(pages: DataFrame, timeout: float = 30.0, attempts: int = 3) -> DataFrame:
+    """Responses of the pages listed by ``fetch_id`` and ``source_url``, in the shape of a fetch log.
+
+    A host that stays unreachable gives a row without status and with the error as its body.
+    Every evaluation fetches again, so write the result before using it twice.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        import datetime
+        import urllib.error
+        import urllib.request
+
+        def fetch(url: str) -> tuple:
+            error: Exception | None = None
+            for _ in range(attempts):
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout) as response:
+                        kind = response.headers.get_content_type() if response.headers else None
+                        return response.getcode() or 200, kind, response.read().decode("utf-8", errors="replace")
+                except urllib.error.HTTPError as refused:
+                    return refused.code, refused.headers.get_content_type(), refused.read().decode("utf-8", errors="replace")
+                except (OSError, ValueError) as failure:
+                    error = failure
+            return None, None, str(error)
+
+        for batch in batches:
+            now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+            status, kind, body = zip(*map(fetch, batch["source_url"]), strict=True)
+            yield batch.assign(fetched_at=now, status=status, content_type=kind, body=body).astype({"status": "Int32"})
+
+    listed = pages.select(F.col("fetch_id").cast("long").alias("fetch_id"), "source_url")
+    return listed.mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def fetch_all_pages(pages: DataFrame, timeout: float = 30.0, attempts: int = 3) -> DataFrame:
+    """Product records of every listed page; raises :class:`PageError` if any page fails.
+
+    Pages are fetched in parallel and kept in the session's work folder. A page fails when it has no
+    successful status or its body is not a JSON array of product objects.
+    """
+    spark = pages.sparkSession
+    kept = work_folder(spark, "api_pages")
+    fetch_pages(pages, timeout, attempts).write.parquet(kept)
+    responses = spark.read.schema(RESPONSE_SCHEMA).parquet(kept)
+    line = one_line(F.col("body"))
+    problem = (
+        F.when(F.col("status").isNull(), F.concat(F.lit("not reached: "), F.substring("body", 1, 200)))
+        .when(~succeeded(F.col("status")), F.concat(F.lit("HTTP status "), F.col("status").cast("string")))
+        .when(~is_json_array(line) | ~holds_products(line), F.lit("body is not a JSON array of products"))
+    )
+    first = responses.select("source_url", problem.alias("problem"), "fetch_id").where("problem is not null").agg(F.min_by(F.struct("source_url", "problem"), "fetch_id")).first()[0]
+    if first is not None:
+        raise PageError(f"{first['source_url']}: {first['problem']}")
+    return parse_catalog_feed(responses)
+
+
 def fetch_catalog(spark: SparkSession, urls: Sequence[str], timeout: float = 30.0, urls_per_task: int = 1) -> DataFrame:
     """Fetch the API and parse the successful responses into product records."""
-    from stockroom.sources.feed import parse_catalog_feed
-
     return parse_catalog_feed(fetch_responses(spark, urls, timeout, urls_per_task))

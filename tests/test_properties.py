@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.functions.numeric import line_value
+from stockroom.functions.numeric import amount, line_value, money_sum
 from stockroom.plans.enrich import sales_metrics
 from stockroom.sources.tables import read_inputs
 
@@ -18,7 +18,7 @@ def inputs(spark, odd):
 def test_category_totals_add_up(spark, inputs):
     m = sales_metrics(inputs.sales, inputs.catalog, inputs.inventory)
     by_category = m.category_sales.agg(F.sum(F.col("total_sales").cast("decimal(38,10)"))).first()[0]
-    overall = m.merged.agg(F.sum(line_value(F.col("price"), F.col("quantity")))).first()[0]
+    overall = m.merged.agg(amount(money_sum(line_value(F.col("price"), F.col("quantity"))))).first()[0]
     assert abs(float(by_category) - float(overall)) <= 1e-6 * max(1.0, abs(float(overall)))
 
 

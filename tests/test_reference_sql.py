@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows
 from stockroom import jobs
 from stockroom.operators import audit_sql as AS
+from stockroom.operators import history_sql as HS
 from stockroom.operators import metrics_sql as MS
 from stockroom.operators import quality_sql as QS
 
@@ -57,6 +58,11 @@ CASES = {
     "sale_quarantine": (jobs.sale_quarantine, AS.SALE_QUARANTINE_SQL),
     "feed_fetch_failures": (jobs.feed_fetch_failures, AS.FEED_FETCH_FAILURES_SQL),
     "parquet_sink": (jobs.parquet_sink, AS.PARQUET_SINK_SQL),
+    "catalog_history": (jobs.catalog_history, HS.CATALOG_HISTORY_SQL),
+    "list_price_realization": (jobs.list_price_realization, HS.LIST_PRICE_REALIZATION_SQL),
+    "backfill_category_history": (jobs.backfill_category_history, HS.BACKFILL_CATEGORY_HISTORY_SQL),
+    "reorder_list": (jobs.reorder_list, HS.REORDER_LIST_SQL),
+    "idle_stock": (jobs.idle_stock, HS.IDLE_STOCK_SQL),
 }
 
 
