@@ -34,6 +34,8 @@ WORDS, ENDINGS, CLASSES = 1000, 250, 60
 LEAST = 3
 #: Words whose codes are broadcast at a time, and words of a block whose classes one task chooses.
 PART, BLOCK = 4_000_000, 10_000
+#: Counts that a task gathers before it adds them up and, where half of them are left, passes them on.
+GATHERED = 1_000_000
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT = 200_000
 #: Sweeps over the most frequent words, and then over all words.
@@ -78,10 +80,10 @@ def count_words(docs: DataFrame) -> DataFrame:
                     word, at, n = np.unique(hash_words(data, starts, stops), return_index=True, return_counts=True)
                     parts.append((word, ending_groups(data, starts[at], stops[at]), n))
                     held += len(word)
-                if held > 3_000_000:
+                if held > GATHERED:
                     parts = [merge_counts(parts)]
                     held = len(parts[0][0])
-                    if held > 2_000_000:
+                    if held > GATHERED // 2:
                         yield out()
                         parts, held = [], 0
         if parts:
@@ -170,8 +172,10 @@ def count_bigrams(texts: DataFrame, item: np.ndarray, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, np.int64)
         for batch in batches:
-            items = shared.value[chain(batch.column("codes"))].astype(np.int64)
-            counts += np.bincount(items[:-1] * size + items[1:], minlength=size * size)
+            for first in range(0, len(batch), 500):
+                items = shared.value[chain(batch.column("codes").slice(first, 500))].astype(np.int64)
+                pair, n = np.unique(items[:-1] * size + items[1:], return_counts=True)
+                counts[pair] += n
         at = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["pair", "n"])
 
@@ -245,10 +249,10 @@ def exchange_words(texts: DataFrame, vocabulary: Vocabulary, label: np.ndarray)
                 cell, n = np.unique(cell[cell >= 0], return_counts=True)
                 cells.append(cell)
                 counts.append(n)
-                if sum(map(len, cells)) > 3_000_000:
+                if sum(map(len, cells)) > GATHERED:
                     merged = sum_cells(cells, counts)
                     cells, counts = [merged[0]], [merged[1]]
-                    if len(merged[0]) > 1_500_000:
+                    if len(merged[0]) > GATHERED // 2:
                         yield out()
                         cells, counts = [], []
         if cells:

@@ -37,7 +37,7 @@ ROUNDS = 3
 PARTS = 128
 PER_PART = 4
 #: Signatures that one task sorts, about.
-TASK_SIGNATURES = 3_000_000
+TASK_SIGNATURES = 1_500_000
 
 _FACTORS = mix(np.arange(11, 11 + WORDS, dtype=U64)) | U64(1)
 
@@ -146,8 +146,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
-    """All signatures, dealt into buckets and packed: per bucket and batch five bytes of each
-    signature and two for the place of its set's key and spare number in the block."""
+    """All signatures, dealt into buckets and packed: per bucket and batch four bytes of each
+    signature, and for each set its key, its spare number and how many of the signatures are its own.
+
+    A bucket has few enough signatures for four bytes to tell nearly all apart; pairs that meet by
+    chance fail later. Spare numbers end at 65,535, since a smaller one only means more work.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -168,31 +172,30 @@ def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
                 sign = np.concatenate(signs)
                 bucket = (sign % U64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
-                short = (sign >> U64(24))[order].view(np.uint8).reshape(-1, 8)[:, :5]
+                short = (sign >> U64(32))[order].astype(np.uint32)
                 owner, bucket = owner[order], bucket[order]
                 ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
-                heads = np.array(keys, U64), np.array(spares, np.int32)
+                heads = np.array(keys, U64), np.minimum(spares, 65_535).astype(np.uint16)
                 rows = []
                 for a, b in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
-                    sets, place = np.unique(owner[a:b], return_inverse=True)
-                    rows.append((int(bucket[a]), short[a:b].tobytes(), place.astype(np.uint16).tobytes(), heads[0][sets].tobytes(), heads[1][sets].tobytes()))
+                    sets, own = np.unique(owner[a:b], return_counts=True)
+                    rows.append((int(bucket[a]), short[a:b].tobytes(), own.astype(np.uint32).tobytes(), heads[0][sets].tobytes(), heads[1][sets].tobytes()))
                 kinds = (pa.int32(), *[pa.binary()] * 4)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "signs", "places", "keys", "spares"])
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "signs", "counts", "keys", "spares"])
 
-    return docs.select("text").mapInArrow(run, "bucket int, signs binary, places binary, keys binary, spares binary")
+    return docs.select("text").mapInArrow(run, "bucket int, signs binary, counts binary, keys binary, spares binary")
 
 
 def match_bucket(table: pa.Table) -> pa.Table:
     """Sets with a signature in common: all pairs, or for costly segments (segment, set, spare)."""
     signs, keys, spares = [], [], []
-    for sign, place, key, spare in zip(*(table.column(c).to_pylist() for c in ("signs", "places", "keys", "spares")), strict=True):
-        wide = np.zeros((len(sign) // 5, 8), np.uint8)
-        wide[:, :5] = np.frombuffer(sign, np.uint8).reshape(-1, 5)
-        place = np.frombuffer(place, np.uint16)
-        signs.append(wide.view(U64).ravel())
-        keys.append(np.frombuffer(key, np.int64)[place])
-        spares.append(np.frombuffer(spare, np.int32)[place])
+    for sign, own, key, spare in zip(*(table.column(c).to_pylist() for c in ("signs", "counts", "keys", "spares")), strict=True):
+        own = np.frombuffer(own, np.uint32)
+        signs.append(np.frombuffer(sign, np.uint32))
+        keys.append(np.repeat(np.frombuffer(key, np.int64), own))
+        spares.append(np.repeat(np.frombuffer(spare, np.uint16), own))
     sign, key, spare = np.concatenate(signs), np.concatenate(keys), np.concatenate(spares)
+    del signs, keys, spares
     order = np.argsort(sign)
     sign = sign[order]
     shared = np.zeros(len(sign), bool)
@@ -207,7 +210,7 @@ def match_bucket(table: pa.Table) -> pa.Table:
     first = np.ones(len(sign), bool)
     first[1:] = (sign[1:] != sign[:-1]) | (key[1:] != key[:-1])
     sign, key, spare = sign[first], key[first], spare[first]
-    start = np.flatnonzero(np.diff(sign, prepend=sign[:1] + U64(1))) if len(sign) else np.zeros(0, np.int64)
+    start = np.flatnonzero(np.diff(sign, prepend=sign[:1] + np.uint32(1))) if len(sign) else np.zeros(0, np.int64)
     size = np.diff(np.append(start, len(sign)))
     member = np.repeat(size, size)
     pairs = [np.zeros((0, 2), np.int64)]
@@ -220,7 +223,7 @@ def match_bucket(table: pa.Table) -> pa.Table:
     pair = distinct_pairs(np.concatenate(pairs))
     costly = member > COSTLY
     bucket = U64(table.column("bucket")[0].as_py())
-    segment = mix(sign[costly] * U64(1 << 20) + bucket).view(np.int64)
+    segment = mix(sign[costly].astype(U64) * U64(1 << 20) + bucket).view(np.int64)
     left, right = np.concatenate([pair[:, 0], segment]), np.concatenate([pair[:, 1], key[costly]])
     extra = np.concatenate([np.full(len(pair), -1), spare[costly]]).astype(np.int32)
     return pa.table({"a": left, "b": right, "spare": extra})
