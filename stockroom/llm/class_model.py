@@ -13,7 +13,7 @@ the counts of ``FREQUENT`` words, ``PART`` hashes at a time, and a few bytes for
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,10 +123,11 @@ def number_words(counts: DataFrame, first: np.ndarray) -> Vocabulary:
     return Vocabulary(size, np.concatenate(endings), parts, np.concatenate(codes))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, then: Callable[[Iterator], Iterator] | None = None, schema: str | StructType | None = None) -> DataFrame:
     """Add ``codes``, the codes of each text's words and its end as 32-bit numbers.
 
-    Each range of the vocabulary takes a pass of its own, so that tasks hold one at a time.
+    Each range of the vocabulary takes a pass of its own, so that tasks hold one at a time. ``then``
+    turns the encoded batches into those of ``schema`` within the last pass, in the same Python worker.
     """
 
     def fill(first_code: int, shared: Broadcast):
@@ -154,10 +155,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         return run
 
-    schema = StructType([*docs.schema.fields, StructField("codes", BinaryType())])
-    for i, (first_code, shared) in enumerate(vocabulary.parts):
-        docs = (settled(docs) if i else docs).mapInArrow(fill(first_code, shared), schema)
-    return docs
+    coded = StructType([*docs.schema.fields, StructField("codes", BinaryType())])
+    *earlier, last = [fill(first_code, shared) for first_code, shared in vocabulary.parts]
+    for step in earlier:
+        docs = settled(docs.mapInArrow(step, coded))
+    if then is None:
+        return docs.mapInArrow(last, coded)
+    return docs.mapInArrow(lambda batches: then(last(batches)), schema)
 
 
 def chain(codes: pa.Array) -> np.ndarray:
@@ -405,7 +409,7 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(ids[row]), as_long(hashes[rare]), pa.array(zero), pa.array(zero), pa.array(none), pa.array(none)], names=names)
 
     numbered = docs.withColumn("uid", F.monotonically_increasing_id())
-    parts = encode(numbered.select("uid", "text"), vocabulary).mapInArrow(run, "uid long, word long, n_tokens long, n_known long, base double, own double")
+    parts = encode(numbered.select("uid", "text"), vocabulary, run, "uid long, word long, n_tokens long, n_known long, base double, own double")
     found = parts.join(counts.select("word", "n"), "word", "left")
     is_word = F.col("n_tokens") == 0
     log_n = F.when(is_word, F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)
