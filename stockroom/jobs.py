@@ -23,14 +23,16 @@ from stockroom.operators import history as H
 from stockroom.operators import joins as J
 from stockroom.operators import keys as K
 from stockroom.operators import metrics as M
+from stockroom.operators import price_profile as PP
 from stockroom.operators import quality as Q
 from stockroom.operators import ranking as R
 from stockroom.operators import replenishment as RE
 from stockroom.operators import rollups as RU
+from stockroom.operators.spelling import category_repair as _category_repair
 from stockroom.operators.upsert import create_store, merge_into_store, read_store
 from stockroom.plans import backfill as B
 from stockroom.plans import daily_job as D
-from stockroom.plans.enrich import enrich_sales as _enrich, sales_metrics as _metrics
+from stockroom.plans.enrich import enrich_sales as _enrich, resolved_price, sales_metrics as _metrics
 from stockroom.plans.quarantine import publish_without_flagged
 from stockroom.plans.report import report_lines, write_report
 from stockroom.session import work_folder
@@ -162,6 +164,11 @@ def check_categories(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_categories(_sales(spark, folder), _catalog(spark, folder))
 
 
+def category_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog categories within two edits of each unknown category on sales."""
+    return _category_repair(_sales(spark, folder), _catalog(spark, folder))
+
+
 def check_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sale rows whose sale date is missing or not a valid calendar date."""
     return Q.check_dates(_sales(spark, folder))
@@ -184,7 +191,8 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_price(spark: SparkSession, folder: str) -> DataFrame:
     """The price column chosen for enriched sales, and each sale's raw value of it."""
-    return M.resolve_price(enrich_sales(spark, folder))
+    i = read_inputs(spark, folder)
+    return resolved_price(i.sales, i.catalog, i.inventory)
 
 
 def fill_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,6 +344,21 @@ def backfill_category_history(spark: SparkSession, folder: str) -> DataFrame:
     return B.read_history(spark, out)
 
 
+def price_outliers(spark: SparkSession, folder: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Quartiles of paid to list price per category, and how many sales lie far outside them.
+
+    The price profile and the outlying sale rows are written to a new work folder.
+    """
+    sales, out = _sales(spark, folder), work_folder(spark, "price_outliers")
+    ratios = PP.price_ratios(sales, _catalog(spark, folder))
+    S.write_parquet(PP.price_profile(ratios), f"{out}/profile")
+    limits = PP.quartiles(spark.read.parquet(f"{out}/profile"), first_day, last_day)
+    S.write_parquet(PP.outlying(ratios.where(PP.in_days(first_day, last_day)), limits), f"{out}/outliers")
+    counts = spark.read.parquet(f"{out}/outliers").groupBy(F.col("list_category").alias("_category")).agg(F.count("*").alias("n"))
+    joined = limits.join(counts, limits["category"].eqNullSafe(counts["_category"]), "left")
+    return joined.select("category", "n_compared", "low_quartile", "high_quartile", F.coalesce("n", F.lit(0)).cast("long").alias("n_outliers"))
+
+
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Products sold but missing from the catalog, with their sales volume."""
     return U.orphan_sales(_sales(spark, folder), _catalog(spark, folder))

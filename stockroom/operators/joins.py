@@ -122,17 +122,20 @@ def find_hot_keys(
     return hot
 
 
-def _bucket_count(hot: Mapping, key: Column) -> Column:
-    pairs = [F.lit(x) for kv in hot.items() for x in kv]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(1))
-
-
 def _salted(left: DataFrame, right: DataFrame, key: str, hot: Mapping) -> tuple[DataFrame, DataFrame]:
-    n_left = _bucket_count(hot, F.col(key))
-    left = left.withColumn(SALT, F.pmod(F.xxhash64(*left.columns), n_left).cast("int"))
-    n_right = _bucket_count(hot, F.col(key))
-    right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), (n_right - 1).cast("int"))))
-    return left, right
+    """Spread hot keys over buckets on the left and copy their rows into each bucket on the right.
+
+    The bucket counts are a small table, joined by broadcast, so that a row costs one look-up however
+    many hot keys there are.
+    """
+    kind = left.schema[key].dataType.simpleString()
+    table = left.sparkSession.createDataFrame(list(hot.items()), f"_hot_key {kind}, _buckets int")
+    counts = F.broadcast(table)
+    left = left.withColumn("_row", F.xxhash64(*left.columns)).join(counts, F.col(key) == F.col("_hot_key"), "left")
+    left = left.withColumn(SALT, F.pmod("_row", F.coalesce("_buckets", F.lit(1))).cast("int")).drop("_row", "_hot_key", "_buckets")
+    right = right.join(counts, F.col(key) == F.col("_hot_key"), "left")
+    buckets = F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)
+    return left, right.withColumn(SALT, F.explode(buckets)).drop("_hot_key", "_buckets")
 
 
 def lookup_join(
@@ -183,7 +186,11 @@ def category_lookup(sales: DataFrame, catalog: DataFrame, key: str = "id") -> Da
     """
     if "category" in sales.columns:
         return sales
-    lookup = catalog.select(F.col(key).alias("product_id"), "category")
+    return measured_lookup(sales, catalog.select(F.col(key).alias("product_id"), "category"))
+
+
+def measured_lookup(sales: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Left join of sales to a lookup table, broadcast when measured to be small, else with hot keys salted."""
     narrow = broadcast_if_small(lookup, measured_bytes(lookup).first()["bytes"])
     if narrow is not None:
         return lookup_join(sales, narrow)

@@ -82,6 +82,17 @@ def price_source(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) ->
     return "catalog"
 
 
+def resolved_price(sales: DataFrame, catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each sale's raw value of the price column that enriched sales would use, and that column's name.
+
+    A price of the sales themselves needs no lookup.
+    """
+    if price_source(sales, catalog, inventory) != "sales":
+        return M.resolve_price(enrich_sales(sales, catalog, inventory))
+    validate_lookup_inputs(sales, conform_catalog(catalog), inventory)
+    return M.resolve_price(cast_key(sales).withColumnRenamed("price", "price_x"))
+
+
 class SalesMetrics:
     """The result tables of a run; merged sales are planned on first use."""
 
