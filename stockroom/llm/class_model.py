@@ -92,6 +92,22 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, ending long, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent of the counted words, ``most`` at most.
+
+    Words are taken by classes of frequency, of which there are few, so no task sorts or gathers them.
+    """
+    grade = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(grade.alias("grade")).agg(F.count("*").alias("words")).orderBy(F.desc("grade")).collect()
+    held, least = 0, None
+    for row in sizes:
+        held += row["words"]
+        if held > most:
+            break
+        least = row["grade"]
+    return counts.where(F.lit(False) if least is None else grade >= least)
+
+
 @dataclass
 class Vocabulary:
     """Codes of words: the place of each word with ``LEAST`` occurrences among all such, by hash.

@@ -32,9 +32,10 @@ def exact_words(text: str = "text") -> Column:
 def loose_words(text: str = "text") -> Column:
     """Like :func:`exact_words`, but with all letters lower-cased, which is faster.
 
-    Texts that agree in their exact words agree in these too.
+    Texts that agree in their exact words agree in these too. A capital sigma is replaced first, as its
+    lower case depends on what follows it.
     """
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
+    return F.array_remove(F.split(F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("Σ"), F.lit("σ"))), BETWEEN_WORDS), "")
 
 
 def grams(words: str, n: int) -> Column:

@@ -23,7 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.class_model import count_words
+from stockroom.llm.class_model import count_words, frequent_words
 from stockroom.llm.texts import find_words, hash_words
 from stockroom.session import cut_lineage
 
@@ -32,12 +32,17 @@ ORDINARY_WORDS = 20_000
 #: Labelled findings per class that the forest is fitted on, at most.
 LABELLED = 5_000
 
-SECRET_NAMES = "password passwd pwd secret token api_key apikey access_key auth credential private_key"
+SECRET_NAMES = "password passwd pwd secret token api_key apikey access_key accesskey auth credential private_key privatekey"
 HARMLESS_NAMES = "sha sha1 sha256 md5 commit digest checksum isbn uuid version example card phone"
 
+#: A value given to a telling name, quoted or up to the next white space, whatever signs it has.
+TOLD = re.compile(
+    r"(?i:(?P<name>password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)(?:s|[_-][a-z0-9_-]{0,30}|[0-9]{1,3})?)"
+    r"[\"']?\s{0,2}[=:]\s{0,2}(?:\"(?P<double>[^\"\n]{8,})\"|'(?P<single>[^'\n]{8,})'|(?P<plain>[^\s\"'`<>]{8,}))"
+)
 CANDIDATE = re.compile(
     r"(?P<name>[A-Za-z_\-]{3,30})[\"']?\s{0,2}[=:]\s{0,2}[\"']?(?P<value>[A-Za-z0-9_+/=.\-]{8,})"
-    r"|(?<![A-Za-z0-9_+/=.\-])(?P<bare>(?=[A-Za-z_+/=.\-]{0,40}[0-9])[A-Za-z0-9_+/=.\-]{16,})"
+    r"|(?<![A-Za-z0-9_+/=.\-])(?P<bare>(?=[A-Za-z_+/=.\-]*[0-9])[A-Za-z0-9_+/=.\-]{16,})"
 )
 #: Forms that are certain: keys of known issuers, and hexadecimal values of telling names.
 ISSUED = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{20,}")
@@ -65,14 +70,51 @@ def covered(value: str, ordinary: np.ndarray) -> float:
     return float((stops - starts)[known].sum() / len(value))
 
 
-def certainty(value: str, name: str) -> int:
-    """1 for a sure secret, 0 for a sure false alarm, -1 where only the forest can tell."""
-    low = name.lower()
-    if PLACEHOLDER.search(value) or not re.search(r"[A-Za-z]", value) or low in HARMLESS_NAMES.split():
+def is_telling(name: str) -> bool:
+    """Whether a name, or a part of it such as in ``db_password``, announces a secret."""
+    low = name.lower().replace("-", "_")
+    return low in SECRET_NAMES.split() or bool(set(low.split("_")) & set(SECRET_NAMES.split()))
+
+
+def certainty(value: str, name: str, beside: set[str] = frozenset()) -> int:
+    """1 for a sure secret, 0 for a sure false alarm, -1 where only the forest can tell.
+
+    ``beside`` holds the words around the value; a hexadecimal value next to, say, "commit" is a digest.
+    """
+    harmless = set(HARMLESS_NAMES.split())
+    if PLACEHOLDER.search(value) or not re.search(r"[A-Za-z]", value) or name.lower() in harmless:
         return 0
-    if ISSUED.fullmatch(value) or HEX.fullmatch(value) and low in SECRET_NAMES.split():
+    if ISSUED.fullmatch(value):
         return 1
-    return 0 if not re.search(r"\d", value) or value.startswith(("http", "www.", "/")) else -1
+    if value.startswith(("http", "www.", "/")) or HEX.fullmatch(value) and not is_telling(name) and beside & harmless:
+        return 0
+    digits = re.search(r"\d", value)
+    if is_telling(name):
+        return 1 if digits else -1
+    return -1 if digits else 0
+
+
+def spans_in(text: str) -> list[tuple[int, str, str]]:
+    """Start, value and name of every candidate, in order; values given to telling names come whole."""
+    told = []
+    for m in TOLD.finditer(text):
+        group = next(g for g in ("double", "single", "plain") if m[g])
+        value = m[group] if group != "plain" else m[group].rstrip(".,;:)]}")
+        if value:
+            told.append((m.start(group), value, m["name"]))
+    out, ahead = [], 0
+    for m in CANDIDATE.finditer(text):
+        group = "value" if m["value"] else "bare"
+        value, at = m[group].rstrip(".-="), m.start(group)
+        while ahead < len(told) and told[ahead][0] + len(told[ahead][1]) <= at:
+            ahead += 1
+        if value and not (ahead < len(told) and told[ahead][0] < at + len(value)):
+            out.append((at, value, m["name"] or ""))
+    return sorted(told + out)
+
+
+def words_beside(before: str, after: str) -> set[str]:
+    return set(re.findall(r"[a-z_0-9]+", f"{before} {after}".lower()))
 
 
 def describe(value: str, name: str, before: str, after: str, ordinary: np.ndarray) -> list[float]:
@@ -80,8 +122,8 @@ def describe(value: str, name: str, before: str, after: str, ordinary: np.ndarra
     shape = kinds(value)
     n = len(value)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    beside = set(re.findall(r"[a-z_0-9]+", f"{before} {after}".lower()))
-    named, harmless = name.lower() in SECRET_NAMES.split(), name.lower() in HARMLESS_NAMES.split() or bool(beside & set(HARMLESS_NAMES.split()))
+    beside = words_beside(before, after)
+    named, harmless = is_telling(name), name.lower() in HARMLESS_NAMES.split() or bool(beside & set(HARMLESS_NAMES.split()))
     path = value.count("/") + value.count(".") + before.endswith(("/", "://", "\\"))
     changes = sum(a != b for a, b in zip(shape, shape[1:], strict=False)) / max(1, n - 1)
     return [float(n), changes, shape.count("d") / n, shape.count("U") / n, entropy, covered(value, ordinary), float(path), float(named), float(harmless), float(bool(beside & set(SECRET_NAMES.split())))]
@@ -96,15 +138,11 @@ def candidates(docs: DataFrame, ordinary: np.ndarray) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, key, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                for m in CANDIDATE.finditer(text or ""):
-                    group = "value" if m["value"] else "bare"
-                    value, name = m[group].rstrip(".-="), m["name"] or ""
-                    if not value:
-                        continue
-                    at = m.start(group)
+                for at, value, name in spans_in(text or ""):
                     around = text[max(0, at - 40) : at], text[at + len(value) : at + len(value) + 20]
                     digest = hashlib.sha256(value.encode()).hexdigest()
-                    rows.append((doc_id, key, at, len(value), digest, certainty(value, name), *describe(value, name, *around, shared.value)))
+                    certain = certainty(value, name, words_beside(*around))
+                    rows.append((doc_id, key, at, len(value), digest, certain, *describe(value, name, *around, shared.value)))
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=names).cast(TYPES)
 
@@ -138,8 +176,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     findings: columns as returned here, and ``label``. Positions count code points. Null texts have no
     findings; repeated rows repeat theirs.
     """
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(ORDINARY_WORDS).toArrow().to_pandas()
-    ordinary = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+    top = frequent_words(cut_lineage(count_words(docs)), ORDINARY_WORDS).select("word").toArrow()
+    ordinary = np.sort(top["word"].to_numpy().view(np.uint64))
     found = cut_lineage(candidates(docs, ordinary))
     if labelled is None:
         labelled = found.where("certain >= 0").withColumn("label", F.col("certain"))
@@ -163,7 +201,7 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
     keys = ["doc_id", "text_key"]
     spans = find_secrets(docs, labelled).where("is_secret").select(*keys, F.struct("start", "length_chars").alias("span"))
     spans = cut_lineage(spans.groupBy(keys).agg(F.array_sort(F.collect_set("span")).alias("spans")).withColumnsRenamed({k: f"{k}_found" for k in keys}))
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("doc_id_found")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("text_key_found"))
-    text = F.when(F.col("spans").isNull(), docs["text"]).otherwise(redacted(docs["text"], F.col("spans")))
+    same = docs["doc_id"].cast("long").eqNullSafe(spans["doc_id_found"]) & F.xxhash64(docs["text"]).eqNullSafe(spans["text_key_found"])
+    text = F.when(spans["spans"].isNull(), docs["text"]).otherwise(redacted(docs["text"], spans["spans"]))
     out = docs.join(spans, same, "left").select(*[(text.alias(c) if c == "text" else docs[c]) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
