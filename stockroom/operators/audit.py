@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from stockroom.functions.dates import sale_day
 from stockroom.functions.numeric import amount, line_value, money_sum
@@ -36,46 +35,18 @@ def _row_groups(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*[F.col(f"`{c}`") for c in sales.columns]).agg(F.count("*").alias("n_copies"))
 
 
-def _normalized(df: DataFrame, name: str):
-    """A column as grouping compares it: -0.0 equals 0.0."""
-    c = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return F.when(c == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(c)
-    return c
-
-
-def row_hash(df: DataFrame):
-    """A 64-bit hash of a whole row, equal for rows that grouping treats as equal."""
-    return F.xxhash64(*[_normalized(df, c) for c in df.columns])
-
-
 def repeated_sale_rows(sales: DataFrame) -> DataFrame:
     """Rows delivered more than once with identical content, with their number of copies.
 
-    Rows are first counted by a 64-bit content hash, so the first shuffle moves
-    one small row per distinct hash and task; only rows whose hash repeats are
-    then grouped by their full content, which settles hash collisions exactly.
+    Copies are counted before the shuffle, so a row delivered very often sends one row per task.
     """
-    hashed = sales.withColumn("_row_hash", row_hash(sales))
-    repeated = hashed.groupBy("_row_hash").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_row_hash")
-    candidates = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash")
-    return _row_groups(candidates).where(F.col("n_copies") > 1)
+    return _row_groups(sales).where(F.col("n_copies") > 1)
 
 
 def reused_sale_ids(sales: DataFrame, key: str = "sale_id") -> DataFrame:
-    """Ids carried by at least two rows that differ in some column.
-
-    Only ids carried by more than one row are grouped by full content; finding
-    them shuffles one small row per distinct id and task.
-    """
-    multi = sales.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(key)
-    candidates = sales.join(multi, key, "left_semi")
-    return (
-        _row_groups(candidates)
-        .groupBy(key)
-        .agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"))
-        .where(F.col("n_distinct") >= 2)
-    )
+    """Ids carried by at least two rows that differ in some column."""
+    per_id = _row_groups(sales).groupBy(key).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"))
+    return per_id.where(F.col("n_distinct") >= 2)
 
 
 def late_sale_rows(
