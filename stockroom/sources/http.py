@@ -1,22 +1,14 @@
-"""Fetching the product API in parallel, as a Spark data source.
-
-Each task of the source fetches its share of the URLs (pages or endpoints of
-the API) and yields one row per response: ``fetch_id`` (the URL's position in
-the list), ``source_url``, ``fetched_at``, ``status``, ``content_type`` and
-``body`` -- the same shape as a stored fetch log, so the responses go through
-:func:`stockroom.sources.feed.parse_catalog_feed` unchanged.  HTTP error
-statuses become rows too; only unreachable hosts fail the task, which Spark
-then retries.  ``file://`` URLs work as well, for landed copies.
-
-The URL list is sent with the read options; the bodies never pass through the
-driver.  A catalog of many pages is better listed in a table:
-:func:`fetch_all_pages` fetches it where its rows lie, and gives either the
-whole catalog or an error that names the page at fault.
+"""Fetching the product API in parallel.
+
+The pages (or endpoints) of the API are listed in a table and fetched where its rows lie, so neither the
+list nor the bodies pass through the driver. A response becomes a row with ``fetch_id``,
+``source_url``, ``fetched_at``, ``status``, ``content_type`` and ``body``, the shape of a stored fetch
+log. :func:`fetch_all_pages` gives either the whole catalog or an error that names the page at
+fault. ``file://`` URLs work as well, for landed copies.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,70 +20,6 @@ from stockroom.sources.feed import holds_products, is_json_array, one_line, pars
 RESPONSE_SCHEMA = (
     "fetch_id bigint, source_url string, fetched_at timestamp_ntz, status int, content_type string, body string"
 )
-SOURCE_NAME = "stockroom_product_api"
-
-
-def _source_class():
-    """The data source classes, built here so that they ship to Python workers by value."""
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-    class UrlBatch(InputPartition):
-        def __init__(self, items):
-            self.items = items
-
-    class ProductApiReader(DataSourceReader):
-        def __init__(self, options):
-            self.urls = json.loads(options["urls"])
-            self.per_task = max(1, int(options.get("urlsPerTask", "1")))
-            self.timeout = float(options.get("timeout", "30"))
-
-        def partitions(self):
-            indexed = list(enumerate(self.urls))
-            return [UrlBatch(indexed[i : i + self.per_task]) for i in range(0, len(indexed), self.per_task)]
-
-        def read(self, partition):
-            import datetime
-            import urllib.error
-            import urllib.request
-
-            for index, url in partition.items:
-                fetched_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                try:
-                    with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                        status = response.getcode() or 200
-                        content_type = response.headers.get_content_type() if response.headers else None
-                        body = response.read().decode("utf-8")
-                except urllib.error.HTTPError as error:
-                    status, content_type = error.code, error.headers.get_content_type() if error.headers else None
-                    body = error.read().decode("utf-8", errors="replace")
-                yield (index, url, fetched_at, status, content_type, body)
-
-    class ProductApiSource(DataSource):
-        @classmethod
-        def name(cls):
-            return SOURCE_NAME
-
-        def schema(self):
-            return RESPONSE_SCHEMA
-
-        def reader(self, schema):
-            return ProductApiReader(self.options)
-
-    return ProductApiSource
-
-
-def fetch_responses(
-    spark: SparkSession, urls: Sequence[str], timeout: float = 30.0, urls_per_task: int = 1
-) -> DataFrame:
-    """One row per fetched URL, fetched in parallel by the cluster's tasks."""
-    spark.dataSource.register(_source_class())
-    return (
-        spark.read.format(SOURCE_NAME)
-        .option("urls", json.dumps(list(urls)))
-        .option("timeout", str(timeout))
-        .option("urlsPerTask", str(urls_per_task))
-        .load()
-    )
 
 
 class PageError(RuntimeError):
@@ -155,5 +83,6 @@ def fetch_all_pages(pages: DataFrame, timeout: float = 30.0, attempts: int = 3)
 
 
 def fetch_catalog(spark: SparkSession, urls: Sequence[str], timeout: float = 30.0, urls_per_task: int = 1) -> DataFrame:
-    """Fetch the API and parse the successful responses into product records."""
-    return parse_catalog_feed(fetch_responses(spark, urls, timeout, urls_per_task))
+    """Product records of all pages of a short list; raises :class:`PageError` if any page fails."""
+    pages = spark.createDataFrame(list(enumerate(urls)), "fetch_id long, source_url string")
+    return fetch_all_pages(pages.repartition(max(1, -(-len(urls) // urls_per_task))), timeout)
