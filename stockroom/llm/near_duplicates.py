@@ -31,8 +31,9 @@ from stockroom.session import cut_lineage, work_folder
 WORDS = 5
 #: Sets that share a segment beyond which it counts as costly.
 COSTLY = 40
-#: Rounds of comparing each set with one representative of its costly segments.
-ROUNDS = 3
+#: Rounds of comparing each set with representatives of its costly segments, and how many at once.
+ROUNDS = 2
+PARTNERS = 12
 #: Parts of the hash range in a sketch, at least; larger sets have more, with ``PER_PART`` members or up to twice as many in each.
 PARTS = 128
 PER_PART = 4
@@ -337,24 +338,37 @@ def join_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def rarest_shingles(sets: DataFrame) -> DataFrame:
-    """(segment, key, shared, core, common, size) for the rarest shingles of each set.
+    """(place, segment, key, shared, core, common, size) for the rarest shingles of each set.
 
     ``shared`` counts the sets that have the shingle. Of n shingles, n - 0.75 n + 1 suffice: linked
     sets have one of those in common. ``core`` names the set's shingles that many sets share, ``common`` counts them.
+    ``place`` is how many rarer ones the set has.
     """
     each = sets.select("key", F.explode("members").alias("segment"))
     counted = each.join(each.groupBy("segment").agg(F.count("*").alias("shared")), "segment")
     ranked = counted.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("shared", "segment"))).alias("all"))
     enough = F.size("all") - F.ceil(F.size("all") * 3 / 4) + 1
     core = F.filter("all", lambda x: x["shared"] > COSTLY)
-    rare = F.explode(F.slice("all", F.lit(1), enough.cast("int"))).alias("one")
-    return ranked.select("key", F.xxhash64(core).alias("core"), F.size(core).alias("common"), F.size("all").alias("size"), rare).select("one.segment", "key", "one.shared", "core", "common", "size")
+    rare = F.posexplode(F.slice("all", F.lit(1), enough.cast("int"))).alias("place", "one")
+    return ranked.select("key", F.xxhash64(core).alias("core"), F.size(core).alias("common"), F.size("all").alias("size"), rare).select("place", "one.segment", "key", "one.shared", "core", "common", "size")
+
+
+#: Whether two sets can link if this is the rarest shingle they share: all others come after it in both.
+REACHABLE = "7 * least(size - place, size_2 - place_2) >= 3 * (size + size_2)"
 
 
 def pairs_within(segments: DataFrame) -> DataFrame:
-    """All pairs of sets that share a segment."""
-    other = segments.select("segment", F.col("key").alias("b"))
-    return segments.select("segment", F.col("key").alias("a")).join(other, "segment").where("a < b").select("a", "b").distinct()
+    """Pairs of sets that share a segment, with all that link."""
+    other = segments.select("segment", *[F.col(c).alias(f"{c}_2") for c in ("key", "place", "size")])
+    return segments.join(other, "segment").where("key < key_2").where(REACHABLE).select(F.col("key").alias("a"), F.col("key_2").alias("b")).distinct()
+
+
+def pairs_with_heads(segments: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs of a set and a head (key) that share a segment but no root, with all that link."""
+    right = segments.join(heads, "key", "left_semi")
+    right = right.select("segment", *[F.col(c).alias(f"{c}_2") for c in ("key", "root", "place", "common", "size")])
+    possible = "root != root_2 and 7 * least(common, common_2) >= 3 * (size + size_2)"
+    return segments.join(right, "segment").where(possible).where(REACHABLE).select(F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b"))
 
 
 def join_costly(costly: DataFrame, edges: DataFrame, sets: DataFrame) -> DataFrame:
@@ -363,8 +377,8 @@ def join_costly(costly: DataFrame, edges: DataFrame, sets: DataFrame) -> DataFra
     Only links between still unconnected sets matter, and those with a rare shingle in common are
     known already. Two other sets overlap in their cores only. Then whoever links with any set of
     some core also links with the smallest set of that core, its head. So comparing each set with
-    heads connects all that belongs together. Before that, a few rounds compare each set with one
-    changing member of its segments, which connects most.
+    heads connects all that belongs together. Before that, a few rounds compare each set with some
+    changing members of its segments, which connects most.
     """
     if costly.isEmpty():
         return edges
@@ -380,14 +394,11 @@ def join_costly(costly: DataFrame, edges: DataFrame, sets: DataFrame) -> DataFra
         if mixed.isEmpty():
             return edges
         if turn < ROUNDS:
-            chosen = F.min_by("one.key", F.xxhash64("one.key", "key", F.lit(turn))).alias("partner")
-            pairs = named.join(mixed, "segment").where("root != one.root").groupBy("key").agg(chosen)
-            pairs = pairs.select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
+            tried = F.sort_array(F.collect_set(F.struct(F.xxhash64("one.key", "key", F.lit(turn)), F.col("one.key").alias("partner"))))
+            pairs = named.join(mixed, "segment").where("root != one.root").groupBy("key").agg(F.slice(tried, 1, PARTNERS).alias("tried"))
+            pairs = pairs.select("key", F.explode("tried.partner").alias("partner")).select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
     left = named.join(mixed, "segment", "left_semi")
-    right = left.join(heads.select(F.col("head").alias("key")), "key", "left_semi")
-    right = right.select("segment", *[F.col(c).alias(f"{c}_2") for c in ("key", "root", "common", "size")])
-    possible = "root != root_2 and 7 * least(common, common_2) >= 3 * (size + size_2)"
-    pairs = left.join(right, "segment").where(possible).select(F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b"))
+    pairs = pairs_with_heads(left, heads.select(F.col("head").alias("key")))
     return settled(edges.unionByName(verified(pairs.distinct(), sets)))
 
 
