@@ -258,8 +258,8 @@ def test_sketches_never_rule_out_links():
 def test_signatures_of_a_very_long_text(spark):
     text = " ".join(map(str, range(500_004)))
     blocks = near_duplicates.signature_blocks(spark.createDataFrame([(text,)], "text string"), 4).collect()
-    assert {np.frombuffer(b["spares"], np.int32).item() for b in blocks} == {near_duplicates.signatures(next(near_duplicates.shingle_sets(pa.array([text]))))[1]}
-    assert np.frombuffer(blocks[0]["spares"], np.int32).item() >= 1 << 15
+    assert {np.frombuffer(b["spares"], np.uint16).item() for b in blocks} == {near_duplicates.signatures(next(near_duplicates.shingle_sets(pa.array([text]))))[1]}
+    assert np.frombuffer(blocks[0]["spares"], np.uint16).item() >= 1 << 15
 
 
 def test_one_of_near_copies_is_kept_whatever_the_ids(spark):
