@@ -19,6 +19,7 @@ from stockroom.functions.numeric import fill_count, fill_number
 from stockroom.operators import approx as A
 from stockroom.operators import audit as U
 from stockroom.operators import conform as C
+from stockroom.operators import forecast as FC
 from stockroom.operators import history as H
 from stockroom.operators import joins as J
 from stockroom.operators import keys as K
@@ -337,6 +338,11 @@ def idle_stock(spark: SparkSession, folder: str, idle_days: int = 90) -> DataFra
     return RE.idle_stock(i.sales, i.inventory, i.catalog, idle_days)
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product expected to sell in the 28 days after the cutoff day."""
+    return FC.demand_forecast(_sales(spark, folder))
+
+
 def backfill_category_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write every past run date's category totals under that date, and read them back."""
     out = work_folder(spark, "category_history")

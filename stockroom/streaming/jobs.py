@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators.metrics import PRODUCT_COLUMNS
 from stockroom.streaming import sales_stream as S
+from stockroom.streaming import stock_alerts as SA
 
 SALES_COLUMNS = ("sale_id", "product_id", "sale_date", "quantity", "price", "category", "channel", "loaded_at")
 
@@ -51,3 +52,11 @@ def quality_counts(spark: SparkSession, landing, schema, catalog: DataFrame, wor
     stream = S.read_sales_stream(spark, landing, schema)
     S.run_to_end(S.start_quality_counts(stream, catalog, SALES_COLUMNS, target, checkpoint))
     return S.read_latest(spark, target, ["check_name"])
+
+
+def stock_alerts(spark: SparkSession, landing, schema, inventory: DataFrame, work: str) -> DataFrame:
+    """Run the stock-alert stream to the end of what landed; return all alerts so far."""
+    target, checkpoint = _paths(work)
+    stream = S.read_sales_stream(spark, landing, schema)
+    S.run_to_end(SA.start_stock_alerts(stream, inventory, target, checkpoint))
+    return SA.read_stock_alerts(spark, target)
