@@ -21,6 +21,9 @@ SKETCH_SIZE = 2000
 
 WHISKER = 1.5
 
+#: Bits of the filter that finds sales which may be outlying; it takes 32 MiB at most.
+FILTER_BITS = 1 << 28
+
 
 def price_ratios(sales: DataFrame, catalog: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
     """Sales that can be compared, with ``list_category``, ``day`` and ``ratio`` of paid to list price.
@@ -66,3 +69,24 @@ def outlying(ratios: DataFrame, limits: DataFrame) -> DataFrame:
     bounds = limits.select(F.col("category").alias("_category"), (F.col("low_quartile") - WHISKER * spread).alias("_low"), (F.col("high_quartile") + WHISKER * spread).alias("_high"))
     known = ratios.join(bounds, F.col("list_category").eqNullSafe(F.col("_category")))
     return known.where("ratio < _low or ratio > _high").drop("_category", "_low", "_high")
+
+
+def _place(columns: Sequence[str]) -> Column:
+    """The bit that stands for a row's product and price in the filter."""
+    return F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+
+
+def maybe_outlying(sales: DataFrame, found: DataFrame) -> DataFrame:
+    """The sales whose product and price may be among those ``found``: all that are, and few others.
+
+    The filter is a table of bitmaps of fixed size, so whole sale rows are sifted where they lie and only
+    the few that pass travel to the catalog.
+    """
+    place = _place(["product_id", "price"])
+    bitmaps = found.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+    bitmaps = bitmaps.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    placed = sales.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_bit", bit)
+    hit = placed.join(F.broadcast(bitmaps), "_bucket").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return hit.select(*sales.columns)

@@ -90,3 +90,16 @@ def test_refreshed_totals_equal_a_full_computation(spark, odd, tmp_path):
     assert {r[0]: round(r[5], 6) for r in first} == {c: round(full.get(c, 0.0), 6) for c in {r[0] for r in first} | set(full)}
     assert all(abs(r[1] + r[2] - r[3] + r[4] - r[5]) < 1e-6 * max(1, abs(r[5])) for r in first)
     assert abs(sum(r[2] for r in first) - sum(r[3] for r in first)) < 1e-3 and any(r[2] for r in first)
+
+
+def test_outlying_sales_pass_the_filter_before_the_catalog(spark):
+    from stockroom.operators.price_profile import maybe_outlying
+
+    rows = [(i, i % 50, None if i % 11 == 0 else float(i % 97)) for i in range(5000)]
+    sales = spark.createDataFrame(rows, "sale_id long, product_id long, price double")
+    found = sales.where("product_id = 7 and price > 90").select("product_id", "price")
+    passed = maybe_outlying(sales, found)
+    assert passed.columns == sales.columns
+    expected = {r for r in rows if r[1] == 7 and (r[2] or 0) > 90}
+    assert len(expected) > 1 and set(map(tuple, passed.collect())) == expected
+    assert maybe_outlying(sales, found.limit(0)).count() == 0
