@@ -122,3 +122,13 @@ def test_keys_that_truncate_to_the_same_integer_repeat(spark):
     stock = spark.createDataFrame([(1.2,), (1.7,), (3.0,)], "product_id double")
     assert [tuple(r) for r in repeated_keys(stock, "product_id").collect()] == [(1, 2)]
     assert dimension_stats(stock, "product_id").first()["repeated"] == 1
+
+
+def test_seconds_that_round_to_sixty_are_no_valid_time(spark):
+    from pyspark.sql import functions as F
+
+    from stockroom.functions.dates import sale_day
+
+    texts = ["2024-2-29 23:59:59.5", "2024-2-29 23:59:59.99999999999999999", "2023-02-29", "0000-01-01"]
+    days = spark.createDataFrame([(t,) for t in texts], "t string").select("t", sale_day(F.col("t")).cast("string").alias("day"))
+    assert {r["t"]: r["day"] for r in days.collect()} == dict(zip(texts, ["2024-02-29", None, None, None], strict=True))
