@@ -4,13 +4,14 @@ Two sets with a Jaccard index of 0.75 differ in at most a seventh of their summe
 range of hashes is cut into more segments than that, the sets agree on a whole segment. Cuts depend
 on a size band, and a set is indexed under its own band and the next one where a larger partner may
 lie there. There are more segments than needed: a set may do without as many as there are to spare.
-That pays for leaving out costly segments, namely empty ones and those that many sets share.
+That pays for leaving out costly segments, namely empty ones and those that many sets share. Where a
+set has none of those, the spare ones must agree too, which rules out most pairs that share a passage only.
 
 Sets whose shared segments exceed what they can spare are indexed again in segments of one shingle
 each, of which the rarest quarter suffices. Only large families of near copies share even those with
-many sets. They are joined through rotating representatives of each shared shingle, and then through
-the pairs that are still unconnected. All links are verified on the whole sets. Equal sets are one
-vertex throughout.
+many sets. They are joined through representatives of each shared shingle, and then through the
+pairs that are still unconnected. All links are verified on the whole sets. Equal sets are one vertex
+throughout.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.decontamination import small
@@ -31,14 +32,15 @@ from stockroom.session import cut_lineage, work_folder
 WORDS = 5
 #: Sets that share a segment beyond which it counts as costly.
 COSTLY = 40
-#: Rounds of comparing each set with representatives of its costly segments, and how many at once.
-ROUNDS = 2
+#: With how many representatives of its costly segments each set is compared first.
 PARTNERS = 12
 #: Parts of the hash range in a sketch, at least; larger sets have more, with ``PER_PART`` members or up to twice as many in each.
 PARTS = 128
 PER_PART = 4
 #: Signatures that one task sorts, about.
 TASK_SIGNATURES = 1_500_000
+#: Columns of :func:`match_bucket`.
+MATCHES = "a long, b long, spare int, shared int"
 
 _FACTORS = mix(np.arange(11, 11 + WORDS, dtype=U64)) | U64(1)
 
@@ -188,7 +190,8 @@ def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def match_bucket(table: pa.Table) -> pa.Table:
-    """Sets with a signature in common: all pairs, or for costly segments (segment, set, spare)."""
+    """Sets with a signature in common: all pairs with how many they share and the larger spare number,
+    or for costly segments (segment, set, spare, 0)."""
     signs, keys, spares = [], [], []
     for sign, own, key, spare in zip(*(table.column(c).to_pylist() for c in ("signs", "counts", "keys", "spares")), strict=True):
         own = np.frombuffer(own, np.uint32)
@@ -214,29 +217,29 @@ def match_bucket(table: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.diff(sign, prepend=sign[:1] + np.uint32(1))) if len(sign) else np.zeros(0, np.int64)
     size = np.diff(np.append(start, len(sign)))
     member = np.repeat(size, size)
-    pairs = [np.zeros((0, 2), np.int64)]
+    pairs = [np.zeros((0, 4), np.int64)]
     for step in range(1, COSTLY):
         left = np.flatnonzero((member <= COSTLY) & (np.arange(len(sign)) + step < np.repeat(start + size, size)))
         if not len(left):
             break
-        both = np.column_stack([key[left], key[left + step]])
-        pairs.append(np.unique(both, axis=0) if len(both) < 1000 else distinct_pairs(both))
-    pair = distinct_pairs(np.concatenate(pairs))
+        both = np.maximum(spare[left], spare[left + step])
+        pairs.append(counted_pairs(np.column_stack([key[left], key[left + step], both, np.ones(len(left), np.int64)])))
+    pair = counted_pairs(np.concatenate(pairs))
     costly = member > COSTLY
     bucket = U64(table.column("bucket")[0].as_py())
     segment = mix(sign[costly].astype(U64) * U64(1 << 20) + bucket).view(np.int64)
-    left, right = np.concatenate([pair[:, 0], segment]), np.concatenate([pair[:, 1], key[costly]])
-    extra = np.concatenate([np.full(len(pair), -1), spare[costly]]).astype(np.int32)
-    return pa.table({"a": left, "b": right, "spare": extra})
+    rest = np.column_stack([segment, key[costly], spare[costly], np.zeros(len(segment), np.int64)])
+    a, b, spare, shared = np.concatenate([pair, rest]).T
+    return pa.table({"a": a, "b": b, "spare": spare.astype(np.int32), "shared": shared.astype(np.int32)})
 
 
-def distinct_pairs(pairs: np.ndarray) -> np.ndarray:
-    """Distinct rows of a two-column array."""
-    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-    pairs = pairs[order]
-    first = np.ones(len(pairs), bool)
-    first[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-    return pairs[first]
+def counted_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Distinct pairs, from rows of two keys, a spare number that the keys determine, and a count to be added up."""
+    if not len(pairs):
+        return pairs
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    first = np.flatnonzero(np.append(True, (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1)))
+    return np.column_stack([pairs[first, :3], np.add.reduceat(pairs[:, 3], first)])
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -324,19 +327,6 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
-def join_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among the pairs (a, b) that connect all that linked pairs connect.
-
-    Each set is compared with its first partner before, so that families of copies need few pairs.
-    """
-    first = settled(verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets))
-    roots = connected(first)
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.withColumnsRenamed({"node": side, "root": f"root_{side}"}), side, "left")
-    left = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
-    return settled(first.unionByName(verified(left, sets)))
-
-
 def rarest_shingles(sets: DataFrame) -> DataFrame:
     """(place, segment, key, shared, core, common, size) for the rarest shingles of each set.
 
@@ -345,7 +335,7 @@ def rarest_shingles(sets: DataFrame) -> DataFrame:
     ``place`` is how many rarer ones the set has.
     """
     each = sets.select("key", F.explode("members").alias("segment"))
-    counted = each.join(each.groupBy("segment").agg(F.count("*").alias("shared")), "segment")
+    counted = each.withColumn("shared", F.count("*").over(Window.partitionBy("segment")))
     ranked = counted.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("shared", "segment"))).alias("all"))
     enough = F.size("all") - F.ceil(F.size("all") * 3 / 4) + 1
     core = F.filter("all", lambda x: x["shared"] > COSTLY)
@@ -371,35 +361,61 @@ def pairs_with_heads(segments: DataFrame, heads: DataFrame) -> DataFrame:
     return segments.join(right, "segment").where(possible).where(REACHABLE).select(F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b"))
 
 
-def join_costly(costly: DataFrame, edges: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the links among sets that share costly segments to the edges.
+def overlapping(found: DataFrame, costly: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share enough segments to link.
 
-    Only links between still unconnected sets matter, and those with a rare shingle in common are
-    known already. Two other sets overlap in their cores only. Then whoever links with any set of
-    some core also links with the smallest set of that core, its head. So comparing each set with
-    heads connects all that belongs together. Before that, a few rounds compare each set with some
-    changing members of its segments, which connects most.
+    Linked sets share more segments than either can spare. Only costly ones (key, n) were not counted. An
+    eighth is let off, as two signatures of one long set may look the same.
     """
-    if costly.isEmpty():
-        return edges
-    heads = settled(costly.groupBy("core").agg(F.min_by("key", F.struct("size", "key")).alias("head")))
-    own = costly.select("key", "core").distinct().join(heads, "core").where("key != head")
-    pairs = own.select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b"))
-    for turn in range(ROUNDS + 1):
-        edges = settled(edges.unionByName(verified(pairs.distinct(), sets)))
-        roots = connected(edges)
-        named = costly.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        split = named.groupBy("segment").agg(F.min_by(F.struct("key", "root"), F.xxhash64("key", "segment", F.lit(turn))).alias("one"), F.min("root").alias("low"), F.max("root").alias("high"))
-        mixed = settled(split.where("low < high"))
-        if mixed.isEmpty():
-            return edges
-        if turn < ROUNDS:
-            tried = F.sort_array(F.collect_set(F.struct(F.xxhash64("one.key", "key", F.lit(turn)), F.col("one.key").alias("partner"))))
-            pairs = named.join(mixed, "segment").where("root != one.root").groupBy("key").agg(F.slice(tried, 1, PARTNERS).alias("tried"))
-            pairs = pairs.select("key", F.explode("tried.partner").alias("partner")).select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
-    left = named.join(mixed, "segment", "left_semi")
-    pairs = pairs_with_heads(left, heads.select(F.col("head").alias("key")))
-    return settled(edges.unionByName(verified(pairs.distinct(), sets)))
+    pairs = found.where("shared > 0").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("spare").alias("spare"))
+    counts = small(costly.select("key", "n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.withColumnsRenamed({"key": side, "n": f"n_{side}"}), side, "left")
+    missed = F.least(F.coalesce("n_a", F.lit(0)), F.coalesce("n_b", F.lit(0)))
+    return pairs.where(F.col("shared") + missed + F.floor(F.col("spare") / 8) > F.col("spare")).select("a", "b")
+
+
+def representatives(costly: DataFrame) -> DataFrame:
+    """Pairs of each set with the head of its core and with some representatives of its costly segments.
+
+    A segment is represented by the set with the fewest shingles of its own, which the others of a family
+    of copies resemble most, and by any one.
+    """
+    own = costly.select("key", "core").distinct().join(core_heads(costly), "core").select("key", F.col("head").alias("partner"))
+    who = F.struct((F.col("size") - F.col("common")).alias("rare"), "key", "size")
+    chosen = costly.groupBy("segment").agg(F.array(F.min(who), F.min_by(who, F.xxhash64("key", "segment"))).alias("chosen"))
+    met = costly.join(chosen, "segment").select("key", "size", F.explode("chosen").alias("other"))
+    met = met.where("key != other.key and 4 * least(size, other.size) >= 3 * greatest(size, other.size)")
+    tried = met.groupBy("key").agg(F.slice(F.sort_array(F.collect_set("other")), 1, PARTNERS).alias("tried"))
+    both = own.where("key != partner").unionByName(tried.select("key", F.explode("tried.key").alias("partner")))
+    return both.select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
+
+
+def core_heads(costly: DataFrame) -> DataFrame:
+    """The smallest set of each core, as (core, head)."""
+    return costly.groupBy("core").agg(F.min_by("key", F.struct("size", "key")).alias("head"))
+
+
+def join_sets(pairs: DataFrame, costly: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect all that linked sets connect, among the pairs (a, b) and within costly segments.
+
+    Each set is compared with its first partner and with representatives before, so that families of
+    copies need few pairs. After that only links between still unconnected sets matter, and those with a
+    rare shingle in common are among the pairs. Two other sets overlap in their cores only. Then whoever
+    links with any set of some core also links with the smallest set of that core, its head. So comparing
+    each set with heads connects all that belongs together.
+    """
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    edges = settled(verified(first.unionByName(representatives(costly)).distinct(), sets))
+    roots = connected(edges)
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.withColumnsRenamed({"node": side, "root": f"root_{side}"}), side, "left")
+    left = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+    named = costly.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    mixed = named.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_sets = settled(named.join(mixed, "segment", "left_semi"))
+    across = pairs_with_heads(open_sets, core_heads(costly).select(F.col("head").alias("key")))
+    return settled(edges.unionByName(verified(left.unionByName(across).distinct(), sets)))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -419,17 +435,17 @@ def link_texts(docs: DataFrame) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     buckets = max(partitions, -(-total // TASK_SIGNATURES))
-    found = cut_lineage(signature_blocks(docs, buckets).groupBy("bucket").applyInArrow(match_bucket, "a long, b long, spare int"))
+    found = cut_lineage(signature_blocks(docs, buckets).groupBy("bucket").applyInArrow(match_bucket, MATCHES))
 
     sketches = described.where("n_shingles > 2").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    pairs = settled(alike(found.where("spare < 0").select("a", "b").distinct(), sketches))
-    costly = found.where("spare >= 0").select(F.col("b").alias("key"), "spare")
-    bound = cut_lineage(costly.groupBy("key").agg(F.count("*").alias("n"), F.min("spare").alias("spare")).where("n > spare").select("key"))
+    costly = cut_lineage(found.where("shared = 0").groupBy(F.col("b").alias("key")).agg(F.count("*").alias("n"), F.first("spare").alias("spare")))
+    pairs = settled(alike(overlapping(found, costly), sketches))
+    bound = costly.where("n > spare").select("key")
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(bound).distinct()
     sets = load_sets(docs, described, needed)
     finer = cut_lineage(rarest_shingles(sets.join(bound, "key", "left_semi")))
     pairs = settled(pairs.union(pairs_within(finer.where(F.col("shared") <= COSTLY))).distinct())
-    edges = join_costly(finer.where(F.col("shared") > COSTLY), join_pairs(pairs, sets), sets)
+    edges = join_sets(pairs, finer.where(F.col("shared") > COSTLY), sets)
 
     roots = connected(edges).withColumnRenamed("node", "key")
     smallest = described.where("key != 0").groupBy("key").agg(F.min("doc_id").alias("low")).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))

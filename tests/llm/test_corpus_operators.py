@@ -87,7 +87,8 @@ def test_packing_keeps_every_token_once_and_fills_sequences(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows, empty):
+def components(rows: list[tuple]) -> list[tuple]:
+    """(doc_id, number of shingles, component) by comparing all pairs."""
     sets = []
     for r in rows:
         words = SPACE_WORDS.findall((r[1] or "").translate(LOWER))
@@ -104,10 +105,41 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     low: dict[int, int] = {}
     for i, r in enumerate(rows):
         low[find(i)] = min(low.get(find(i), r[0]), r[0])
-    assert result(near_duplicates.link_documents(docs)) == sorted((r[0], len(s), low[find(i)]) for i, (r, s) in enumerate(zip(rows, sets, strict=True)))
+    return sorted((r[0], len(s), low[find(i)]) for i, (r, s) in enumerate(zip(rows, sets, strict=True)))
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows, empty):
+    assert result(near_duplicates.link_documents(docs)) == components(rows)
     assert near_duplicates.link_documents(empty).count() == 0
 
 
+def test_large_families_of_near_copies_equal_all_pairs(spark):
+    # Copies made up for the test: each text of a family has up to 11 of its 150 words changed, so that some link and some do not.
+    rng = random.Random(5)
+    rows = []
+    for _ in range(3):
+        base = sentence(rng, 150, 5000).split()
+        for n in range(90):
+            words = list(base)
+            for place in rng.sample(range(150), n % 12):
+                words[place] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(words)))
+    expected = components(rows)
+    assert 3 < len({r[2] for r in expected}) < len(rows)
+    assert result(near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))) == expected
+
+
+def test_texts_that_share_only_a_passage_are_no_candidates(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [f"{passage} " + " ".join(f"{x}{i}" for i in range(120)) for x in "abcdefgh"]
+    docs = spark.createDataFrame([(t,) for t in [*texts, f"{texts[0]} more"]], "text string")
+    found = near_duplicates.signature_blocks(docs, 4).groupBy("bucket").applyInArrow(near_duplicates.match_bucket, near_duplicates.MATCHES)
+    assert found.select("a", "b").distinct().count() > 20
+    keys = [near_duplicates.set_key(s) for s in near_duplicates.shingle_sets(pa.array([texts[0], f"{texts[0]} more"]))]
+    got = near_duplicates.overlapping(found, spark.createDataFrame([], "key long, n long")).collect()
+    assert [sorted(r) for r in got] == [sorted(np.array(keys, np.uint64).view(np.int64).tolist())]
+
+
 def test_contamination_equals_a_plain_search(spark, docs, rows, empty):
     long_text = rows[3][1] + " " + rows[7][1]
     items = [(1, " ".join(long_text.split()[:30])), (20, "one"), (3, None), (4, "..."), (5, "Same, SAME same"), (5, "Same, SAME same")]
