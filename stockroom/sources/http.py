@@ -60,26 +60,35 @@ def fetch_pages(pages: DataFrame, timeout: float = 30.0, attempts: int = 3) -> D
     return listed.mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def fetch_all_pages(pages: DataFrame, timeout: float = 30.0, attempts: int = 3) -> DataFrame:
-    """Product records of every listed page; raises :class:`PageError` if any page fails.
+def with_problems(responses: DataFrame) -> DataFrame:
+    """The responses with ``problem``, which says why a page fails and is null for a good one.
 
-    Pages are fetched in parallel and kept in the session's work folder. A page fails when it has no
-    successful status or its body is not a JSON array of product objects.
+    Each body is put on one line and read once, in columns that later expressions share.
     """
-    spark = pages.sparkSession
-    kept = work_folder(spark, "api_pages")
-    fetch_pages(pages, timeout, attempts).write.parquet(kept)
-    responses = spark.read.schema(RESPONSE_SCHEMA).parquet(kept)
-    line = one_line(F.col("body"))
+    lines = responses.withColumn("line", one_line(F.col("body")))
+    judged = lines.withColumn("good", is_json_array(F.col("line")) & holds_products(F.col("line")))
     problem = (
         F.when(F.col("status").isNull(), F.concat(F.lit("not reached: "), F.substring("body", 1, 200)))
         .when(~succeeded(F.col("status")), F.concat(F.lit("HTTP status "), F.col("status").cast("string")))
-        .when(~is_json_array(line) | ~holds_products(line), F.lit("body is not a JSON array of products"))
+        .when(~F.col("good"), F.lit("body is not a JSON array of products"))
     )
-    first = responses.select("source_url", problem.alias("problem"), "fetch_id").where("problem is not null").agg(F.min_by(F.struct("source_url", "problem"), "fetch_id")).first()[0]
+    return judged.select(*responses.columns, problem.alias("problem"))
+
+
+def fetch_all_pages(pages: DataFrame, timeout: float = 30.0, attempts: int = 3) -> DataFrame:
+    """Product records of every listed page; raises :class:`PageError` if any page fails.
+
+    Pages are fetched and judged in parallel and kept in the session's work folder. A page fails when it
+    has no successful status or its body is not a JSON array of product objects.
+    """
+    spark = pages.sparkSession
+    kept = work_folder(spark, "api_pages")
+    with_problems(fetch_pages(pages, timeout, attempts)).write.parquet(kept)
+    responses = spark.read.schema(f"{RESPONSE_SCHEMA}, problem string").parquet(kept)
+    first = responses.where("problem is not null").agg(F.min_by(F.struct("source_url", "problem"), "fetch_id")).first()[0]
     if first is not None:
         raise PageError(f"{first['source_url']}: {first['problem']}")
-    return parse_catalog_feed(responses)
+    return parse_catalog_feed(responses.drop("problem"))
 
 
 def fetch_catalog(spark: SparkSession, urls: Sequence[str], timeout: float = 30.0, urls_per_task: int = 1) -> DataFrame:

@@ -21,6 +21,7 @@ from stockroom.plans import daily_job as D
 from stockroom.sources import csv as CSV
 from stockroom.sources import sinks as S
 from stockroom.sources.feed import failed_fetches, parse_catalog_feed
+from stockroom.sources.http import with_problems
 from stockroom.sources.tables import ShopInputs
 
 
@@ -278,3 +279,12 @@ def test_feed_prices_are_numbers_or_strings(spark):
 def test_feed_rejects_malformed_bodies(spark, body):
     with pytest.raises(Exception, match="(?i)body|malformed|parse"):
         parse_catalog_feed(feed_of(spark, body)).collect()
+
+
+def test_every_bad_page_gets_its_reason(spark):
+    # Responses made up for the test.
+    pages = [(1, 200, '[{"id":\n1}]'), (2, 200, "[]"), (3, 200, "[null]"), (4, 200, None), (5, 404, "[]"), (6, None, "no route"), (7, 200, '[{"id":1}] x')]
+    got = with_problems(spark.createDataFrame(pages, "fetch_id long, status int, body string"))
+    assert got.columns == ["fetch_id", "status", "body", "problem"]
+    unread = "body is not a JSON array of products"
+    assert {r["fetch_id"]: r["problem"] for r in got.collect()} == {1: None, 2: None, 3: unread, 4: unread, 5: "HTTP status 404", 6: "not reached: no route", 7: unread}
