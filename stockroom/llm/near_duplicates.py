@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.decontamination import small
-from stockroom.llm.texts import U64, as_long, find_words, hash_words, mix, text_slices
+from stockroom.llm.texts import SMALL_SLICE_BYTES, U64, as_long, find_words, hash_words, mix, text_slices
 from stockroom.session import cut_lineage, work_folder
 
 #: Words of a shingle.
@@ -39,6 +39,8 @@ PARTS = 128
 PER_PART = 4
 #: Signatures that one task sorts, about.
 TASK_SIGNATURES = 1_500_000
+#: Signatures that are dealt into buckets at once, about, and sets that they may come from.
+BLOCK_SIGNATURES, BLOCK_SETS = 1 << 20, 1 << 16
 #: Columns of :func:`match_bucket`.
 MATCHES = "a long, b long, spare int, shared int"
 
@@ -50,7 +52,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
     A text with fewer words than a shingle has one of all its words; one without words has none.
     """
-    for _, _, data, offsets in text_slices(column):
+    for _, _, data, offsets in text_slices(column, SMALL_SLICE_BYTES):
         starts, stops, rows = find_words(data, offsets)
         words = hash_words(data, starts, stops)
         runs = np.zeros(max(0, len(words) - WORDS + 1), U64)
@@ -149,42 +151,48 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def signature_blocks(docs: DataFrame, buckets: int) -> DataFrame:
-    """All signatures, dealt into buckets and packed: per bucket and batch four bytes of each
+    """All signatures, dealt into buckets and packed: per bucket and block of sets four bytes of each
     signature, and for each set its key, its spare number and how many of the signatures are its own.
 
     A bucket has few enough signatures for four bytes to tell nearly all apart; pairs that meet by
     chance fail later. Spare numbers end at 65,535, since a smaller one only means more work.
     """
 
+    def block(signs: list[np.ndarray], keys: list[int], spares: list[int]) -> pa.RecordBatch:
+        owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in signs])
+        sign = np.concatenate(signs)
+        bucket = (sign % U64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        short = (sign >> U64(32))[order].astype(np.uint32)
+        owner, bucket = owner[order], bucket[order]
+        ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
+        heads = np.array(keys, U64), np.minimum(spares, 65_535).astype(np.uint16)
+        rows = []
+        for a, b in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
+            sets, own = np.unique(owner[a:b], return_counts=True)
+            rows.append((int(bucket[a]), short[a:b].tobytes(), own.astype(np.uint32).tobytes(), heads[0][sets].tobytes(), heads[1][sets].tobytes()))
+        kinds = (pa.int32(), *[pa.binary()] * 4)
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "signs", "counts", "keys", "spares"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for whole in batches:
-            for first in range(0, len(whole), 1 << 16):
-                signs, keys, spares = [], [], []
-                for hashes in shingle_sets(whole.column("text").slice(first, 1 << 16)):
-                    key = set_key(hashes)
-                    if len(hashes) > 2 and key not in done:
-                        done.add(key)
-                        sign, spare = signatures(hashes)
-                        signs.append(sign)
-                        keys.append(key)
-                        spares.append(spare)
-                if not keys:
+        signs, keys, spares, held = [], [], [], 0
+        for batch in batches:
+            for hashes in shingle_sets(batch.column("text")):
+                key = set_key(hashes)
+                if len(hashes) <= 2 or key in done:
                     continue
-                owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in signs])
-                sign = np.concatenate(signs)
-                bucket = (sign % U64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                short = (sign >> U64(32))[order].astype(np.uint32)
-                owner, bucket = owner[order], bucket[order]
-                ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
-                heads = np.array(keys, U64), np.minimum(spares, 65_535).astype(np.uint16)
-                rows = []
-                for a, b in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
-                    sets, own = np.unique(owner[a:b], return_counts=True)
-                    rows.append((int(bucket[a]), short[a:b].tobytes(), own.astype(np.uint32).tobytes(), heads[0][sets].tobytes(), heads[1][sets].tobytes()))
-                kinds = (pa.int32(), *[pa.binary()] * 4)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "signs", "counts", "keys", "spares"])
+                done.add(key)
+                sign, spare = signatures(hashes)
+                signs.append(sign)
+                keys.append(key)
+                spares.append(spare)
+                held += len(sign)
+                if held >= BLOCK_SIGNATURES or len(keys) == BLOCK_SETS:
+                    yield block(signs, keys, spares)
+                    signs, keys, spares, held = [], [], [], 0
+        if keys:
+            yield block(signs, keys, spares)
 
     return docs.select("text").mapInArrow(run, "bucket int, signs binary, counts binary, keys binary, spares binary")
 

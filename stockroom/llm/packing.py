@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.texts import NOT_SPACE, SpanMemory, byte_class, exact_hashes, find_words, take_ragged, text_slices
+from stockroom.llm.texts import NOT_SPACE, SMALL_SLICE_BYTES, SpanMemory, byte_class, exact_hashes, find_words, take_ragged, text_slices
 from stockroom.llm.token_counts import byte_symbols, read_definition
 from stockroom.session import cut_lineage
 
@@ -85,7 +85,7 @@ class IdEncoder:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        for _, _, data, offsets in text_slices(column):
+        for _, _, data, offsets in text_slices(column, SMALL_SLICE_BYTES):
             raw = data.tobytes()
             odd = {int(np.searchsorted(offsets, m.start(), "right")) - 1 for m in self.odd.finditer(raw)}
             _, stops, _ = find_words(data, offsets, NOT_SPACE)

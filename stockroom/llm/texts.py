@@ -18,6 +18,8 @@ _INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 #: Text handled at once; a longer single text is still handled whole.
 SLICE_BYTES = 2 << 20
+#: The same for steps that gain nothing from more text at a time. Words' hashes take many times the text's memory.
+SMALL_SLICE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,7 +61,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, ``size`` of each at least."""
-    return _powers(max(SLICE_BYTES + 1, 1 << int(size).bit_length()))
+    for most in (SMALL_SLICE_BYTES, SLICE_BYTES):
+        if size <= most + 1:
+            return _powers(most + 1)
+    return _powers(1 << int(size).bit_length())
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from stockroom.llm.language_id import fold
-from stockroom.llm.texts import byte_class, find_words, hash_words, prefix_hashes, span_hashes, text_slices
+from stockroom.llm.texts import SMALL_SLICE_BYTES, byte_class, find_words, hash_words, prefix_hashes, span_hashes, text_slices
 
 #: Labelled documents that the patterns and their weights are learned from, at most.
 LABELLED = 20_000
@@ -94,7 +94,7 @@ class Grammar:
         """One row of ``FEATURES`` per text."""
         lists = {"threat": word_list(THREATS), "target": word_list(TARGETS), "negation": word_list(NEGATIONS), "report": word_list(REPORTS)}
         out = np.zeros((len(column), len(FEATURES)))
-        for first, last, data, offsets in text_slices(column):
+        for first, last, data, offsets in text_slices(column, SMALL_SLICE_BYTES):
             starts, stops, rows = find_words(data, offsets, WORD_BYTES)
             if not len(starts):
                 continue
@@ -134,7 +134,7 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = np.array(batch.column("toxic").to_pylist(), np.int64)
-            for first, _, data, offsets in text_slices(batch.column("text")):
+            for first, _, data, offsets in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
                 starts, stops, rows = find_words(data, offsets, WORD_BYTES)
                 row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
                 found = []

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -329,3 +330,37 @@ def test_classes_are_learned_for_all_but_rare_words(spark, monkeypatch):
     monkeypatch.setattr(class_model, "PART", 1500)
     parts = scores()
     assert all(parts[i][0] == pytest.approx(whole[i][0]) for i in whole)
+
+
+def test_steps_of_the_cleaning_run_need_little_memory_for_much_text():
+    column = pa.array([" ".join(f"word{i * k % 5_003}" for i in range(400)) for k in range(1, 1_501)])
+    encoder = packing.IdEncoder(token_counts.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    grammar = toxicity.Grammar(np.zeros(0, np.uint64), np.zeros(0))
+    for step in (near_duplicates.shingle_sets, encoder.texts, grammar.features):
+        assert sum(1 for _ in step(column)) == len(column)  # fills what the worker keeps
+        tracemalloc.start()
+        for _ in step(column):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 5 * column.nbytes
+
+
+def test_signatures_are_dealt_in_blocks_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 1_000)
+    rng = random.Random(8)
+    batches = [pa.record_batch([pa.array([sentence(rng, 200) for _ in range(20)])], names=["text"]) for _ in range(2)]
+
+    class Rows:  # hands back the function that tasks run
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    blocks = list(near_duplicates.signature_blocks(Rows(), 3)(iter(batches)))
+    sizes = [sum(len(x) // 4 for x in b.column("signs").to_pylist()) for b in blocks]
+    hashes = [s for b in batches for s in near_duplicates.shingle_sets(b.column("text"))]
+    each = [len(near_duplicates.signatures(s)[0]) for s in hashes]
+    assert sum(sizes) == sum(each)
+    assert len(blocks) > 2 and max(sizes) < 1_000 + max(each)
