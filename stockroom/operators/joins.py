@@ -122,20 +122,27 @@ def find_hot_keys(
     return hot
 
 
-def _salted(left: DataFrame, right: DataFrame, key: str, hot: Mapping) -> tuple[DataFrame, DataFrame]:
-    """Spread hot keys over buckets on the left and copy their rows into each bucket on the right.
+def _bucket_counts(df: DataFrame, key: str, hot: Mapping) -> DataFrame:
+    """The hot keys as a small table for broadcasting, so that a row costs one look-up however many there are."""
+    kind = df.schema[key].dataType.simpleString()
+    return F.broadcast(df.sparkSession.createDataFrame(list(hot.items()), f"_hot_key {kind}, _buckets int"))
 
-    The bucket counts are a small table, joined by broadcast, so that a row costs one look-up however
-    many hot keys there are.
+
+def salt_rows(fact: DataFrame, hot: Mapping, key: str = "product_id") -> DataFrame:
+    """The fact rows with a bucket number that spreads hot keys.
+
+    Lookup joins that follow keep the column, and thereby where the rows lie, so that only the first one
+    shuffles them. Drop it after the last.
     """
-    kind = left.schema[key].dataType.simpleString()
-    table = left.sparkSession.createDataFrame(list(hot.items()), f"_hot_key {kind}, _buckets int")
-    counts = F.broadcast(table)
-    left = left.withColumn("_row", F.xxhash64(*left.columns)).join(counts, F.col(key) == F.col("_hot_key"), "left")
-    left = left.withColumn(SALT, F.pmod("_row", F.coalesce("_buckets", F.lit(1))).cast("int")).drop("_row", "_hot_key", "_buckets")
-    right = right.join(counts, F.col(key) == F.col("_hot_key"), "left")
+    salted = fact.withColumn("_row", F.xxhash64(*fact.columns)).join(_bucket_counts(fact, key, hot), F.col(key) == F.col("_hot_key"), "left")
+    return salted.withColumn(SALT, F.pmod("_row", F.coalesce("_buckets", F.lit(1))).cast("int")).drop("_row", "_hot_key", "_buckets")
+
+
+def _copied_to_buckets(dim: DataFrame, hot: Mapping, key: str) -> DataFrame:
+    """The dimension with the rows of hot keys once for each of their buckets."""
+    dim = dim.join(_bucket_counts(dim, key, hot), F.col(key) == F.col("_hot_key"), "left")
     buckets = F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)
-    return left, right.withColumn(SALT, F.explode(buckets)).drop("_hot_key", "_buckets")
+    return dim.withColumn(SALT, F.explode(buckets)).drop("_hot_key", "_buckets")
 
 
 def lookup_join(
@@ -149,7 +156,8 @@ def lookup_join(
 
     Output columns: the left columns, then the right columns except the key.
     ``hot_keys`` maps skewed key values to a bucket count (see
-    :func:`find_hot_keys`); the result is the same with or without it.
+    :func:`find_hot_keys`); the result is the same with or without it. Rows that
+    :func:`salt_rows` has spread already stay where they are.
     """
     clashes = {c for c in left.columns if c != key and c in right.columns}
     left_names = [(c, c + suffixes[0] if c in clashes else c) for c in left.columns]
@@ -160,8 +168,8 @@ def lookup_join(
     lhs = left.select([F.col(f"`{c}`").alias(n) for c, n in left_names])
     rhs = right.select([F.col(f"`{key}`")] + [F.col(f"`{c}`").alias(n) for c, n in right_names])
     if hot_keys:
-        lhs, rhs = _salted(lhs, rhs, key, hot_keys)
-        joined = lhs.join(rhs, [key, SALT], "left")
+        lhs = lhs if SALT in lhs.columns else salt_rows(lhs, hot_keys, key)
+        joined = lhs.join(_copied_to_buckets(rhs, hot_keys, key), [key, SALT], "left")
     else:
         joined = lhs.join(rhs, [key], "left")
     return joined.select([F.col(f"`{n}`") for n in out_names])

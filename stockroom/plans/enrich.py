@@ -15,10 +15,12 @@ from stockroom.operators import metrics as M
 from stockroom.operators.conform import conform_catalog
 from stockroom.operators.joins import (
     BROADCAST_LIMIT_BYTES,
+    SALT,
     broadcast_if_small,
     find_hot_keys,
     join_inventory,
     join_products,
+    salt_rows,
 )
 from stockroom.operators.keys import cast_key, key_violation_counts, validate_lookup_inputs
 from stockroom.operators.ranking import best_sellers
@@ -39,8 +41,8 @@ def enrich_sales(
     The key checks and the measurement of both lookup tables run as one action
     before the joins (with ``check=False`` only the measurement runs).  A
     lookup table under ``broadcast_limit`` bytes is broadcast; otherwise it is
-    joined by shuffle, with hot keys salted.  ``with_inventory=False`` stops
-    after the catalog join.
+    joined by shuffle, with hot keys salted; two such joins shuffle the sales
+    only once.  ``with_inventory=False`` stops after the catalog join.
     """
     if "product_id" not in sales.columns:
         raise KeyError("sales need a column 'product_id'")
@@ -57,6 +59,9 @@ def enrich_sales(
     hot = find_hot_keys(sales_k) if salt_hot_keys and needs_shuffle else None
 
     # A broadcast side needs no salting; a shuffled side salts the hot keys.
+    if hot and with_inventory and small_catalog is None and small_inventory is None:
+        both = join_inventory(join_products(salt_rows(sales_k, hot), conformed, hot), inventory_k, hot)
+        return both.drop(SALT)
     if small_catalog is not None:
         with_products = join_products(sales_k, small_catalog)
     else:

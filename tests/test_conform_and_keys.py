@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.functions.numeric import fill_count, parse_number
+from stockroom.functions.numeric import fill_count, parse_count, parse_number
 from stockroom.operators import conform as C
 from stockroom.operators import keys as K
 from stockroom.operators.joins import find_hot_keys, join_inventory, join_products, lookup_join
@@ -26,6 +26,15 @@ def test_counts_truncate_toward_zero(spark):
     assert got == [2, -2, 3, 0, 0, 0, 9007199254740993, 12]
 
 
+def test_plain_numbers_read_like_others(spark):
+    texts = ["7", "+7", "-7", "-0", "007", "7\n", "\x017", "7.", "7.50", "7\x01", "0x7", "9223372036854775807", "9223372036854775808", "1234567890.125", "0.1234567890123456"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(parse_count(F.col("t")), parse_number(F.col("t"))).collect()]
+    whole = [7, 7, -7, 0, 7, 7, None, 7, 7, None, None, 2**63 - 1, None, 1234567890, 0]
+    assert [c for c, _ in got][:12] + [c for c, _ in got][13:] == whole[:12] + whole[13:]
+    assert [x for _, x in got] == [7.0, 7.0, -7.0, 0.0, 7.0, 7.0, None, 7.0, 7.5, None, None, 2.0**63, 2.0**63, 1234567890.125, 0.1234567890123456]
+
+
 def test_rename_and_conform(spark):
     cat = spark.createDataFrame([(1, "x")], "id long, extra string")
     out = C.conform_catalog(cat)
@@ -68,6 +77,23 @@ def test_suffixes(spark):
     assert join_inventory(join_products(sales, catalog), inv2).columns[-1] == "title_x_inv"
 
 
+def test_two_shuffled_lookups_move_the_sales_once(spark):
+    sales = spark.range(4000).selectExpr("id AS sale_id", "IF(id % 3 = 0, 5, id % 50) AS product_id", "'2' AS quantity", "1.5D AS price")
+    catalog = spark.range(45).selectExpr("id", "concat('t', id) AS title", "2.5D AS price", "'toys' AS category")
+    stock = spark.range(3, 50).selectExpr("id AS product_id", "id AS current_stock", "9L AS min_stock")
+    joined = enrich_sales(sales, catalog, stock, broadcast_limit=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, joined.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 3
+    whole = enrich_sales(sales, catalog, stock)
+    assert joined.columns == whole.columns
+    assert rows == sorted(map(tuple, whole.collect()), key=str)
+
+
 def test_salted_join_equals_plain_join(spark):
     # One hot key holding most rows, a few cold keys and one key without a match.
     rows = [(i, 7 if i % 4 else i % 13) for i in range(4000)]
